@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The nine age bands of the client dimension, youngest first, with the upper
 # age of each band.  Ages above 64, negative ages and unknown ages fall into
@@ -125,7 +126,7 @@ def uniform01(seed: int, tag: str, *keys: Column) -> Column:
     return h / F.lit(float(16**13))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each string; nulls stay null."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
-from salesstar.operators import sales
-from salesstar.plans import loads
+from salesstar.operators import analytics, approx, constraints, identity, mining, models, sales
+from salesstar.operators.keys import assign_ids
+from salesstar.plans import generate, loads
 from salesstar.plans.warehouse import Warehouse
 from salesstar.session import shared_dir
-from salesstar.sources.tables import Sources
+from salesstar.sources import csv as csv_file
+from salesstar.sources.schemas import OPERATIONAL_TABLES
+from salesstar.sources.tables import Sources, dedup, usable_lines
+from salesstar.streaming import feeds
 
 DEFAULT_DAY = dt.date(2026, 3, 14)
 DEFAULT_RUN_DATE = dt.date(2026, 3, 15)
@@ -168,9 +172,14 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     daily_units = (
         sl.filter(F.col("invoice_date").between(F.lit(FIRST_DAY), F.lit(LAST_DAY)))
         .join(known, "product_id", "left_semi")
-        .agg(F.sum("quantity").cast("bigint").alias("u"))
+        .agg(F.sum("quantity").cast("bigint"))
+        .first()[0]
     )
-    client_units = sl.filter(F.col("client_id").isNotNull()).agg(F.sum("quantity").cast("bigint").alias("u"))
+    client_units = sl.filter(F.col("client_id").isNotNull()).agg(F.sum("quantity").cast("bigint")).first()[0]
+
+    def agree(expected):
+        return F.coalesce(F.col("quantity_total"), F.lit(0)) == F.lit(expected or 0)
+
     visit = wh.table("fact_visit").agg(
         F.lit("fact_visit").alias("fact_name"),
         F.count(F.lit(1)).alias("row_count"),
@@ -186,27 +195,25 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("quantity_sold").cast("bigint").alias("quantity_total"),
             F.sum("net_amount").cast("decimal(18,2)").alias("net_total"),
         )
-        .crossJoin(daily_units)
         .select(
             F.lit("fact_daily_sales").alias("fact_name"),
             "row_count",
             F.lit(None).cast("bigint").alias("null_gap_count"),
             "quantity_total",
             "net_total",
-            F.coalesce(F.col("quantity_total"), F.lit(0)).eqNullSafe(F.coalesce(F.col("u"), F.lit(0))).alias("units_agree"),
+            agree(daily_units).alias("units_agree"),
         )
     )
     client = (
         wh.table("fact_client_product")
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("quantity_sold").cast("bigint").alias("quantity_total"))
-        .crossJoin(client_units)
         .select(
             F.lit("fact_client_product").alias("fact_name"),
             "row_count",
             F.lit(None).cast("bigint").alias("null_gap_count"),
             "quantity_total",
             F.lit(None).cast("decimal(18,2)").alias("net_total"),
-            F.coalesce(F.col("quantity_total"), F.lit(0)).eqNullSafe(F.coalesce(F.col("u"), F.lit(0))).alias("units_agree"),
+            agree(client_units).alias("units_agree"),
         )
     )
     return visit.unionByName(daily).unionByName(client)
@@ -241,3 +248,328 @@ def check_age_band_domain(spark: SparkSession, folder: str) -> DataFrame:
     loads.dim_client_load(wh, Sources(spark, folder)["client"], DEFAULT_RUN_DATE)
     band = F.col("age_band")
     return wh.table("dim_client").filter(band.isNotNull() & ~band.isin(*AGE_BAND_LABELS)).select("id", "age_band")
+
+
+# ------------------------------------------------------------ source checks
+def _operational(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    src = Sources(spark, folder)
+    return {t: src[t] for t in OPERATIONAL_TABLES}
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return constraints.check_primary_keys(_operational(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return constraints.check_foreign_keys(_operational(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return constraints.check_not_null(_operational(spark, folder))
+
+
+def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return constraints.check_type_bounds(_operational(spark, folder))
+
+
+def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the six sources; clean copies and a quarantine are written to a fresh database."""
+    tables = _operational(spark, folder)
+    wh = new_warehouse(spark, "validated")
+    with wh.stage("violations", constraints.source_violations(tables)) as violations:
+        for table, (clean, quarantine) in constraints.split_valid(tables, violations).items():
+            wh.replace(table, clean)
+            quarantine.write.saveAsTable(wh.name(f"quarantine_{table}"))
+        violations.write.saveAsTable(wh.name("violations"))
+    return wh.table("violations")
+
+
+def deduplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one row per id of invoices and lines, and report the copies removed."""
+    src = Sources(spark, folder)
+    wh = new_warehouse(spark, "deduplicated")
+    parts = []
+    for table in ("invoice", "invoice_line"):
+        raw = src[table]
+        wh.replace(table, dedup(raw))
+        read = raw.count()
+        kept = wh.table(table).count()
+        parts.append((table, read, kept, read - kept))
+    return spark.createDataFrame(
+        parts, "table_name string, rows_read bigint, rows_kept bigint, copies_removed bigint"
+    )
+
+
+def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.duplicate_product_names(Sources(spark, folder)["product"])
+
+
+def client_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.client_identity_groups(Sources(spark, folder)["client"])
+
+
+# --------------------------------------------------------------------- CSV
+def _visits_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    gaps = sales.visit_gaps(Sources(spark, folder).invoices()).select(
+        F.lit(None).cast("bigint").alias("id"), "client_id", "date_id", "days_since_last_purchase"
+    )
+    return assign_ids(gaps, ["client_id", "date_id"], 0, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def csv_export_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Export visits with surrogate ids as CSV and read the file back."""
+    path = f"{shared_dir(spark)}/visits-csv-{uuid.uuid4().hex[:12]}"
+    csv_file.csv_export(_visits_with_ids(spark, folder).select("id", "client_id", "date_id", "days_since_last_purchase"), path)
+    return csv_file.csv_import(spark, path)
+
+
+def csv_import_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the visit export back with its declared schema (malformed rows fail the read)."""
+    return csv_export_visits(spark, folder)
+
+
+# --------------------------------------------------------------- reports
+def client_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.client_lifetime_summary(src["client"], src.invoices(), src.sales_lines())
+
+
+def rfm_scores(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.rfm_scores(src.invoices(), src.sales_lines(), as_of)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_retention(Sources(spark, folder).invoices())
+
+
+def new_vs_returning_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_vs_returning_daily(Sources(spark, folder).invoices())
+
+
+def lapsed_clients(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF, days: int = 60) -> DataFrame:
+    return analytics.lapsed_clients(Sources(spark, folder).invoices(), as_of, days)
+
+
+def visit_gap_by_age_band(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.visit_gap_by_age_band(src.invoices(), src["client"], as_of)
+
+
+def client_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_top_products(Sources(spark, folder).sales_lines())
+
+
+def product_penetration(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_penetration(Sources(spark, folder).sales_lines())
+
+
+def dormant_products(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF, days: int = 90) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.dormant_products(src["product"], src.sales_lines(), as_of, days)
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.basket_size_distribution(src.invoices(), src.lines())
+
+
+def late_arrival_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_arrival_days(Sources(spark, folder).invoices())
+
+
+def combo_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.combo_daily_sales(src.sales_lines(), src["combo"], src["combo_product"])
+
+
+def sales_by_age_band(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.sales_by_age_band(src.sales_lines(), src["client"], as_of)
+
+
+def sales_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_calendar_rollup(Sources(spark, folder).sales_lines())
+
+
+def _daily(spark: SparkSession, folder: str) -> tuple[Sources, DataFrame]:
+    src = Sources(spark, folder)
+    return src, sales.daily_product_sales(src.lines(), src.invoices(), src["product"])
+
+
+def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    src, daily = _daily(spark, folder)
+    return analytics.top_products_by_month(daily, src["product"])
+
+
+def weekday_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_sales_profile(Sources(spark, folder).sales_lines())
+
+
+def top_products_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_by_day(_daily(spark, folder)[1])
+
+
+def top_clients_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_clients_by_spend(Sources(spark, folder).sales_lines())
+
+
+def product_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_running_totals(_daily(spark, folder)[1])
+
+
+def product_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_moving_average(_daily(spark, folder)[1])
+
+
+def discount_share_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.discount_share_by_product(Sources(spark, folder).sales_lines())
+
+
+def price_deviation_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return analytics.price_deviation_by_product(src.lines(), src["product"])
+
+
+def negative_net_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.negative_net_lines(Sources(spark, folder).lines())
+
+
+def branch_region_sales(spark: SparkSession, folder: str, seed: int = loads.DEFAULT_SEED) -> DataFrame:
+    """Daily sales per branch and region, with the branch each (day, product) gets in the daily fact."""
+    src, daily = _daily(spark, folder)
+    return analytics.branch_region_sales(loads.assign_branch(daily, src["branch"], seed), src["branch"])
+
+
+# ---------------------------------------------------------------- mining
+def product_pair_counts(spark: SparkSession, folder: str, min_invoices: int = 10) -> DataFrame:
+    return mining.product_pair_counts(Sources(spark, folder).sales_lines(), min_invoices)
+
+
+def frequent_product_sets(spark: SparkSession, folder: str, min_support: float = 0.005) -> DataFrame:
+    return mining.frequent_product_sets(Sources(spark, folder).sales_lines(), min_support)
+
+
+def product_association_rules(
+    spark: SparkSession, folder: str, min_support: float = 0.005, min_confidence: float = 0.2
+) -> DataFrame:
+    return mining.product_association_rules(Sources(spark, folder).sales_lines(), min_support, min_confidence)
+
+
+# ---------------------------------------------------------------- sketches
+def approx_distinct_clients_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_clients_daily(Sources(spark, folder)["invoice"])
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_invoice_total_quantiles(Sources(spark, folder).lines())
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_products(usable_lines(Sources(spark, folder).lines()))
+
+
+def sample_invoices_by_month(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return approx.sample_invoices_by_month(Sources(spark, folder).invoices(), fraction, seed)
+
+
+# ----------------------------------------------------------------- models
+def next_visit_gap_model(spark: SparkSession, folder: str, cutoff: dt.date | str = dt.date(2026, 4, 1)) -> DataFrame:
+    return models.next_visit_gap_model(Sources(spark, folder).invoices(), cutoff)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    _, daily = _daily(spark, folder)
+    return models.product_demand_forecast(daily, dt.date(2026, 6, 1), LAST_DAY)
+
+
+def client_return_model(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return models.client_return_model(src.invoices(), src.sales_lines(), dt.date(2026, 1, 1), dt.date(2026, 3, 31))
+
+
+def client_segments(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF) -> DataFrame:
+    src = Sources(spark, folder)
+    return models.client_segments(src.invoices(), src.sales_lines(), as_of)
+
+
+# ------------------------------------------------------------- generators
+def generate_clients(
+    spark: SparkSession, folder: str, n: int | None = None, as_of: dt.date | str = BACKFILL_AS_OF, seed: int = 42
+) -> DataFrame:
+    """Sample clients named from the folder's name list; ``n`` defaults to the folder's client count."""
+    src = Sources(spark, folder)
+    size = n if n is not None else src["client"].count()
+    clients = generate.generate_clients(spark, src["name_pool"], size, as_of, seed)
+    wh = new_warehouse(spark, "generated")
+    wh.replace("client", clients)
+    return wh.table("client")
+
+
+def generate_sources(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF, seed: int = 42, **sizes: int) -> DataFrame:
+    """Six consistent sample tables; sizes default to the row counts of the folder's own tables."""
+    src = Sources(spark, folder)
+    counts = {
+        "products": sizes.get("products") or src["product"].count(),
+        "clients": sizes.get("clients") or src["client"].count(),
+        "invoices": sizes.get("invoices") or src.invoices().count(),
+        "lines": sizes.get("lines") or src.lines().count(),
+    }
+    tables = generate.generate_sources(spark, src["name_pool"], as_of=as_of, seed=seed, **counts)
+    out = f"{shared_dir(spark)}/generated-{uuid.uuid4().hex[:12]}"
+    generate.write_sources(tables, out)
+    written = Sources(spark, out)
+    parts = [written[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in tables]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+# --------------------------------------------------------------- streams
+def _feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return feeds.read_feed(spark, folder, table, file_glob=f"{table}.parquet")
+
+
+def stream_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark, "stream")
+    return feeds.stream_line_dedup(_feed(spark, folder, "invoice_line"), wh, f"{wh.location}/_checkpoints/lines")
+
+
+def stream_client_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark, "stream")
+    return feeds.stream_client_product_totals(
+        _feed(spark, folder, "invoice_line"), Sources(spark, folder)["invoice"], wh, f"{wh.location}/_checkpoints/totals"
+    )
+
+
+def stream_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark, "stream")
+    return feeds.stream_visit_gaps(_feed(spark, folder, "invoice"), wh, f"{wh.location}/_checkpoints/visits")
+
+
+def stream_arrivals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark, "stream")
+    return feeds.stream_arrivals_by_hour(
+        _feed(spark, folder, "invoice_line"), Sources(spark, folder)["invoice"], wh, f"{wh.location}/_checkpoints/hours"
+    )
+
+
+def stream_daily_refresh(spark: SparkSession, folder: str, as_of: dt.date | str = STREAM_AS_OF) -> DataFrame:
+    wh = new_warehouse(spark, "stream")
+    return feeds.stream_daily_refresh(
+        _feed(spark, folder, "invoice"), Sources(spark, folder), wh, f"{wh.location}/_checkpoints/refresh", as_date(as_of)
+    )
+
+
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the warehouse and load the six sources into it; returns the tables and their row counts."""
+    src = Sources(spark, folder)
+    wh = new_warehouse(spark)
+    for table in OPERATIONAL_TABLES:
+        wh.replace(table, src[table])
+    parts = [wh.table(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in wh.tables()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -134,12 +134,17 @@ class Warehouse:
         return self._stage(table, rows)
 
     def _check(self, table: str, staged: DataFrame, keys: Sequence[str], check_unique: bool) -> None:
-        key_cols = ["id", *keys]
-        bad_null = staged.filter(F.greatest(*[F.col(k).isNull() for k in key_cols])).limit(1).count()
+        key_cols = (["id"] if "id" in staged.columns else []) + [k for k in keys if k != "id"]
+        if not key_cols:
+            return
+        any_null = F.col(key_cols[0]).isNull()
+        for k in key_cols[1:]:
+            any_null = any_null | F.col(k).isNull()
+        bad_null = staged.filter(any_null).limit(1).count()
         if bad_null:
             raise ValidationError(f"{table}: a key column is null in the new rows")
         if check_unique:
-            for cols in (["id"], list(keys)):
+            for cols in ([["id"]] if "id" in staged.columns else []) + ([list(keys)] if keys else []):
                 dup = staged.groupBy(*cols).count().filter("count > 1").limit(1).count()
                 if dup:
                     raise ValidationError(f"{table}: key {cols} repeats in the new rows")
