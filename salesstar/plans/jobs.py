@@ -573,3 +573,16 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+def reference_sql() -> dict[str, str]:
+    """DuckDB statements that state what some jobs return, keyed by job name.
+
+    They read the source tables as views named after them, and serve as
+    independent checks of the Spark plans.
+    """
+    from importlib import resources
+
+    folder = resources.files("salesstar.plans").joinpath("sql")
+    return {p.name[: -len(".sql")]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
