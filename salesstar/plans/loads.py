@@ -255,10 +255,13 @@ def reload_days(
     if not days:
         return []
     wh.create()
-    load_dimensions(wh, src, touched.withColumnRenamed("invoice_date", "calendar_date"), as_of)
+    day_dates = [dt.date(d // 10000, d // 100 % 100, d % 100) for d in days]
+    # The touched days are a handful of calendar dates; building them on the
+    # warehouse's own session keeps a streaming batch's session out of the writes.
+    dates = wh.spark.createDataFrame([(d,) for d in day_dates], "calendar_date date")
+    load_dimensions(wh, src, dates, as_of)
 
     invoices = src.invoices()
-    day_dates = [dt.date(d // 10000, d // 100 % 100, d % 100) for d in days]
     # Every client invoiced on a touched day: the newly arrived ones and the
     # day's other visitors, so that each touched day is reloaded whole.
     affected = (

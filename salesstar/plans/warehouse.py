@@ -119,6 +119,11 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows (columns matched by name)."""
         rows.select(*self.columns(table)).write.insertInto(self.name(table))
+        self.refresh(table)
+
+    def refresh(self, table: str) -> None:
+        """Drop cached file listings of ``table`` (writes may come from another session)."""
+        self.spark.catalog.refreshTable(self.name(table))
 
     @contextlib.contextmanager
     def _stage(self, table: str, rows: DataFrame):
@@ -154,6 +159,7 @@ class Warehouse:
         with self._stage(table, rows.select(*self.columns(table))) as staged:
             self._check(table, staged, keys, check_unique)
             staged.write.insertInto(self.name(table), overwrite=True)
+        self.refresh(table)
 
     def replace_partitions(
         self,
@@ -175,6 +181,7 @@ class Warehouse:
         for i in range(0, len(emptied), 500):
             specs = ", ".join(f"PARTITION ({part} = {v})" for v in emptied[i : i + 500])
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
+        self.refresh(table)
 
     @contextlib.contextmanager
     def _dynamic_overwrite(self):

@@ -81,6 +81,7 @@ def _overwrite_batch(wh: Warehouse, table: str, rows: DataFrame, batch_id: int)
     out = rows.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     with wh._dynamic_overwrite():
         out.write.insertInto(wh.name(table), overwrite=True)
+    wh.refresh(table)
 
 
 # ------------------------------------------------------------ line dedup
