@@ -139,20 +139,28 @@ class Warehouse:
         return self._stage(table, rows)
 
     def _check(self, table: str, staged: DataFrame, keys: Sequence[str], check_unique: bool) -> None:
-        key_cols = (["id"] if "id" in staged.columns else []) + [k for k in keys if k != "id"]
+        """Fail when a key column is null or, with ``check_unique``, when the id or the key repeats.
+
+        All rules are evaluated by one aggregate over the staged rows.
+        """
+        has_id = "id" in staged.columns
+        key_cols = (["id"] if has_id else []) + [k for k in keys if k != "id"]
         if not key_cols:
             return
         any_null = F.col(key_cols[0]).isNull()
         for k in key_cols[1:]:
             any_null = any_null | F.col(k).isNull()
-        bad_null = staged.filter(any_null).limit(1).count()
-        if bad_null:
-            raise ValidationError(f"{table}: a key column is null in the new rows")
-        if check_unique:
-            for cols in ([["id"]] if "id" in staged.columns else []) + ([list(keys)] if keys else []):
-                dup = staged.groupBy(*cols).count().filter("count > 1").limit(1).count()
-                if dup:
-                    raise ValidationError(f"{table}: key {cols} repeats in the new rows")
+        measures = [F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys")]
+        if check_unique and has_id:
+            measures.append(F.countDistinct("id").alias("ids"))
+        if check_unique and keys:
+            measures.append(F.countDistinct(*keys).alias("keys"))
+        result = staged.agg(*measures).first().asDict()
+        if result["null_keys"]:
+            raise ValidationError(f"{table}: a key column is null in {result['null_keys']} new rows")
+        for name in ("ids", "keys"):
+            if name in result and result[name] != result["rows"]:
+                raise ValidationError(f"{table}: {name} repeat in the new rows")
 
     def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = (), check_unique: bool = False) -> None:
         """Replace the whole table by ``rows`` after staging and checking them."""
@@ -222,17 +230,21 @@ class Warehouse:
         (part,) = PARTITION_COLUMNS[table]
         current = self.table(table)
         start = max_id(current)
+        if days is not None:
+            self._upsert_days(table, current, rows.select(*keys, *update), keys, update, list(days), start)
+            return
         with self._stage(f"{table}_rows", rows.select(*keys, *update)) as staged_rows:
-            if days is None:
-                days = [r[0] for r in staged_rows.select(part).distinct().collect()]
-            if not days:
-                return
-            old = current.filter(F.col(part).isin(list(days)))
-            merged = upsert(old, staged_rows, keys, update, keep=("id",))
-            with self._stage(f"{table}_merge", merged) as staged:
-                self.replace_partitions(
-                    table, assign_ids(staged, keys, start, self.id_buckets), keys, check_unique=True
-                )
+            touched = [r[0] for r in staged_rows.select(part).distinct().collect()]
+            self._upsert_days(table, current, staged_rows, keys, update, touched, start)
+
+    def _upsert_days(self, table, current, rows, keys, update, days, start) -> None:
+        if not days:
+            return
+        (part,) = PARTITION_COLUMNS[table]
+        old = current.filter(F.col(part).isin(days))
+        merged = upsert(old, rows, keys, update, keep=("id",))
+        with self._stage(f"{table}_merge", merged) as staged:
+            self.replace_partitions(table, assign_ids(staged, keys, start, self.id_buckets), keys, check_unique=True)
 
     # -------------------------------------------------------------- reports
     def summary(self, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
