@@ -45,14 +45,14 @@ def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
 # ------------------------------------------------------------ fact queries
 def visit_gaps_all_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Days since each client's previous purchase date, for every client and purchase date."""
-    gaps = sales.visit_gaps(Sources(spark, folder).invoices())
+    gaps = sales.visit_gaps(Sources(spark, folder)["invoice"])
     return gaps.select("client_id", "date_id", "invoice_date", "days_since_last_purchase")
 
 
 def daily_sales_all_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product daily sales for every invoice date at once."""
     src = Sources(spark, folder)
-    return sales.daily_product_sales(src.lines(), src.invoices(), src["product"]).select(
+    return sales.daily_product_sales(src["invoice_line"], src.invoices(), src["product"]).select(
         "date_id", "product_id", "quantity_sold", "net_amount", "discount_amount", "avg_unit_price"
     )
 
@@ -394,7 +394,7 @@ def sales_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _daily(spark: SparkSession, folder: str) -> tuple[Sources, DataFrame]:
     src = Sources(spark, folder)
-    return src, sales.daily_product_sales(src.lines(), src.invoices(), src["product"])
+    return src, sales.daily_product_sales(src["invoice_line"], src.invoices(), src["product"])
 
 
 def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:

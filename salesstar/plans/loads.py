@@ -100,7 +100,7 @@ def fact_visit_upsert(wh: Warehouse, visits: DataFrame, days: Sequence[int] | No
 
 def fact_visit_load(wh: Warehouse, src: Sources, day: dt.date | str) -> None:
     """One visit per client invoiced on ``day``, with days since the previous purchase date."""
-    fact_visit_upsert(wh, sales.visit_gaps_for_day(src.invoices(), day), days=[date_key(day)])
+    fact_visit_upsert(wh, sales.visit_gaps_for_day(src["invoice"], day), days=[date_key(day)])
 
 
 def assign_branch(rows: DataFrame, branches: DataFrame, seed: int) -> DataFrame:
@@ -134,7 +134,7 @@ def fact_daily_sales_replace(
     staged and checked before any day is replaced; a (date, product) that
     was already loaded keeps its id.
     """
-    daily = sales.daily_product_sales(src.lines(), invoices, src["product"]).drop("invoice_date")
+    daily = sales.daily_product_sales(src["invoice_line"], invoices, src["product"]).drop("invoice_date")
     with_branch = assign_branch(daily, src["branch"], seed)
     current = wh.table("fact_daily_sales")
     start = max_id(current)
@@ -151,13 +151,13 @@ def fact_daily_sales_replace(
 
 def fact_daily_sales_load(wh: Warehouse, src: Sources, day: dt.date | str, seed: int = DEFAULT_SEED) -> None:
     """Replace one day's per-product sales."""
-    invoices = src.invoices().filter(F.col("invoice_date") == F.lit(as_date(day)))
+    invoices = src.invoices(F.col("invoice_date") == F.lit(as_date(day)))
     fact_daily_sales_replace(wh, src, invoices, [date_key(day)], seed)
 
 
 def fact_client_product_load(wh: Warehouse, src: Sources) -> None:
     """Upsert all-history units per client and product: totals are replaced, never added to."""
-    units = sales.client_product_units(src.lines(), src.invoices())
+    units = sales.client_product_units(src["invoice_line"], src.invoices())
     wh.upsert_table("fact_client_product", units, ["client_id", "product_id"], ["quantity_sold"])
 
 
@@ -224,12 +224,11 @@ def backfill_range(
     days = _days(start, end)
     wh.create()
     load_dimensions(wh, src, date_range(wh.spark, start, end), as_of)
-    invoices = src.invoices()
-    gaps = sales.visit_gaps(invoices.filter(F.col("invoice_date") <= F.lit(end))).filter(
+    gaps = sales.visit_gaps(src["invoice"].filter(F.col("invoice_date") <= F.lit(end))).filter(
         F.col("invoice_date") >= F.lit(start)
     )
     fact_visit_upsert(wh, gaps, days=days)
-    in_range = invoices.filter(F.col("invoice_date").between(F.lit(start), F.lit(end)))
+    in_range = src.invoices(F.col("invoice_date").between(F.lit(start), F.lit(end)))
     fact_daily_sales_replace(wh, src, in_range, days, seed)
     fact_client_product_load(wh, src)
     return wh.summary()
@@ -261,7 +260,7 @@ def reload_days(
     dates = wh.spark.createDataFrame([(d,) for d in day_dates], "calendar_date date")
     load_dimensions(wh, src, dates, as_of)
 
-    invoices = src.invoices()
+    invoices = src["invoice"]
     # Every client invoiced on a touched day: the newly arrived ones and the
     # day's other visitors, so that each touched day is reloaded whole.
     affected = (
@@ -284,6 +283,6 @@ def reload_days(
     )
     fact_visit_upsert(wh, changed)
 
-    fact_daily_sales_replace(wh, src, invoices.filter(F.col("invoice_date").isin(day_dates)), days, seed)
+    fact_daily_sales_replace(wh, src, src.invoices(F.col("invoice_date").isin(day_dates)), days, seed)
     fact_client_product_load(wh, src)
     return days

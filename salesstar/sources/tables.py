@@ -52,17 +52,22 @@ class Sources:
         return Sources(self.spark, self.base, merged)
 
     # Cleaned views shared by the facts.
-    def invoices(self) -> DataFrame:
-        """Invoices once per id."""
-        return dedup(self["invoice"])
+    def invoices(self, condition=None) -> DataFrame:
+        """Invoices once per id, optionally only those matching ``condition``.
+
+        Copies of an id are identical, so the condition is applied before
+        de-duplicating, where it reaches the Parquet scan.
+        """
+        raw = self["invoice"] if condition is None else self["invoice"].filter(condition)
+        return dedup(raw)
 
     def lines(self) -> DataFrame:
         """Invoice lines once per id."""
         return dedup(self["invoice_line"])
 
-    def sales_lines(self) -> DataFrame:
-        """Usable lines joined to their invoice: see :func:`sales_lines`."""
-        return sales_lines(self.lines(), self.invoices())
+    def sales_lines(self, condition=None) -> DataFrame:
+        """Usable lines joined to their invoice (optionally filtered): see :func:`sales_lines`."""
+        return sales_lines(self["invoice_line"], self.invoices(condition))
 
 
 def dedup(df: DataFrame, keys: Iterable[str] = ("id",)) -> DataFrame:
@@ -78,9 +83,11 @@ def usable_lines(lines: DataFrame) -> DataFrame:
 def sales_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Usable lines of present invoices, with the invoice's date and client and the line net.
 
-    Both inputs must already hold one row per id.  Columns: line_id,
-    invoice_id, product_id, quantity, unit_price, discount, net,
-    invoice_date, client_id.
+    ``invoices`` holds one row per id; ``lines`` may still hold re-delivered
+    copies.  Copies share their invoice id, so they meet in the same
+    partition of the join on invoice id and are dropped there, without a
+    shuffle of their own.  Columns: line_id, invoice_id, product_id,
+    quantity, unit_price, discount, net, invoice_date, client_id.
     """
     inv = invoices.select(F.col("id").alias("invoice_id"), "invoice_date", "client_id")
     return (
@@ -95,4 +102,5 @@ def sales_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
             line_net(F.col("quantity"), F.col("unit_price"), F.col("discount")).alias("net"),
         )
         .join(inv, "invoice_id", "inner")
+        .dropDuplicates(["invoice_id", "line_id"])
     )
