@@ -72,6 +72,16 @@ def invoice_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------- warehouse loads
+def dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows for every date from the first to the last invoice date, days without sales included."""
+    src = Sources(spark, folder)
+    first, last = src["invoice"].agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    wh = new_warehouse(spark)
+    if first is not None:
+        loads.dim_date_load(wh, loads.date_range(spark, first, last))
+    return wh.table("dim_date")
+
+
 def dim_branch_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     loads.dim_branch_load(wh, Sources(spark, folder)["branch"])
