@@ -362,21 +362,26 @@ def combo_daily_sales(sl: DataFrame, combo: DataFrame, combo_product: DataFrame)
 
 def sales_calendar_rollup(sl: DataFrame) -> DataFrame:
     """Net sales and units by day, with month, year and grand-total subtotals (a rollup)."""
+    # An invoice has one date, so invoices per date add up, and only one row
+    # per date is copied for the subtotals.
+    daily = sl.groupBy("invoice_date").agg(
+        F.sum("quantity").alias("quantity"), F.sum("net").alias("net"), F.countDistinct("invoice_id").alias("invoices")
+    )
     g = (
-        sl.select(
+        daily.select(
             F.year("invoice_date").alias("year"),
             F.month("invoice_date").alias("month"),
             F.dayofmonth("invoice_date").alias("day"),
             "quantity",
             "net",
-            "invoice_id",
+            "invoices",
         )
         .rollup("year", "month", "day")
         .agg(
             F.grouping_id().alias("gid"),
             F.sum("quantity").cast("bigint").alias("quantity_sold"),
             F.sum("net").cast(WIDE).alias("net_amount"),
-            F.countDistinct("invoice_id").cast("bigint").alias("invoices"),
+            F.sum("invoices").cast("bigint").alias("invoices"),
         )
     )
     level = (

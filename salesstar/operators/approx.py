@@ -29,9 +29,10 @@ def approx_distinct_clients_daily(invoices: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def approx_invoice_total_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate percentiles of invoice net totals; rank error about 1 / ``accuracy``."""
-    totals = invoice_line_totals(lines)
+def approx_invoice_total_quantiles(lines: DataFrame, invoices: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate percentiles of the net totals of delivered invoices; rank error about 1 / ``accuracy``."""
+    delivered = invoices.select(F.col("id").alias("invoice_id"))
+    totals = invoice_line_totals(lines).join(delivered, "invoice_id", "left_semi")
     values = totals.agg(
         F.percentile_approx(F.col("line_total").cast("double"), list(QUANTILES), accuracy).alias("v")
     )

@@ -7,7 +7,7 @@ aggregates and anti-joins; none collects rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,10 @@ from salesstar.sources.schemas import (
 )
 
 
+# Every table after the tables it refers to.
+PARENTS_FIRST = ("product", "combo", "client", "combo_product", "invoice", "invoice_line")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -155,23 +159,33 @@ def source_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts).distinct()
 
 
-def split_valid(tables: Mapping[str, DataFrame], violations: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table: (clean rows, quarantined rows with their rules).
+def judged_rows(tables: Mapping[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Each table's distinct rows with ``own_faults`` (array of text) and ``parent_fault``.
 
-    A repeated id is not by itself a reason to set a row aside: the copies
-    are identical, so the clean table keeps one of them.  Rows with any
-    other fault go to quarantine, once per rule.
+    An own fault is a null in a required column, a text beyond its declared
+    size, or a reference to a row that was not delivered.  A row has a parent
+    fault when a row that it names is refused, for either reason.  Parents
+    are judged first, so one pass follows references through all levels.
+    ``keep`` stores a judged table and returns it, so that it is worked out once.
     """
-    out = {}
-    for table in OPERATIONAL_TABLES:
-        df = tables[table]
-        first = df.columns[0]
-        bad = violations.filter((F.col("table_name") == table) & (F.col("rule") != "repeated")).select(
-            F.col("id").alias("_vid"), "rule", "column_name"
-        )
-        keyed = df.withColumn("_vid", F.col(first).cast("string"))
-        dedup_cols = ["id"] if "id" in df.columns else list(df.columns)
-        clean = keyed.join(bad.select("_vid").distinct(), "_vid", "left_anti").drop("_vid").dropDuplicates(dedup_cols)
-        quarantine = keyed.dropDuplicates(dedup_cols).join(bad, "_vid", "inner").drop("_vid")
-        out[table] = (clean, quarantine)
-    return out
+    sizes = {(t, c): s for t, c, s in TEXT_SIZES}
+    judged: dict[str, DataFrame] = {}
+    for table in PARENTS_FIRST:
+        rows = tables[table].dropDuplicates(list(PRIMARY_KEYS[table]))
+        columns = rows.columns
+        faults = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in required_columns(table)]
+        faults += [F.when(F.char_length(c) > s, F.lit(f"too_long {c}")) for (t, c), s in sizes.items() if t == table]
+        refused = F.lit(False)
+        for child, column, parent, key in FOREIGN_KEYS:
+            if child == table:
+                fine = F.size("own_faults") == 0
+                known = judged[parent].groupBy(F.col(key).alias(column)).agg(
+                    F.min(fine & ~F.col("parent_fault")).alias(f"_{column}")
+                )
+                rows = rows.join(known.filter(F.col(column).isNotNull()), column, "left")
+                named = F.col(column).isNotNull()
+                faults.append(F.when(named & F.col(f"_{column}").isNull(), F.lit(f"orphan {column}")))
+                refused = refused | F.coalesce(named & ~F.col(f"_{column}"), F.lit(False))
+        own = F.array_compact(F.array(*faults))
+        judged[table] = keep(table, rows.select(*columns, own.alias("own_faults"), refused.alias("parent_fault")))
+    return judged

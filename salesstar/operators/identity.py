@@ -2,9 +2,8 @@
 
 Both group rows by a normalised text key.  Client identity groups are the
 connected components of "shares an email" and "same name and birth date"
-links; they are found by propagating the smallest client id through the
-shared keys, so no pairs of clients are ever formed, however many clients
-share one key.
+links; each client is linked to the smallest id that shares a key with it, so
+no pairs of clients are formed, however many share one key.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import normalise_text
+from salesstar.operators.components import connected_components
 
 
 def duplicate_product_names(product: DataFrame) -> DataFrame:
@@ -39,41 +39,13 @@ def client_link_keys(client: DataFrame) -> DataFrame:
     return by_email.unionByName(by_person).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest client id reachable from each client through shared keys.
-
-    ``edges`` has columns (client_id, key).  Each round takes, per key, the
-    smallest label of its clients and hands it back to every client of the
-    key; rounds stop when no label changes.  Labels are cut from their
-    lineage with a reliable checkpoint each round, so the plan stays short
-    and a lost executor recomputes one round, not all of them.
-    """
-    edges = edges.checkpoint()
-    labels = edges.select("client_id").distinct().withColumn("label", F.col("client_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = (
-            edges.join(key_label, "key")
-            .groupBy("client_id")
-            .agg(F.min("key_label").alias("proposed"))
-        )
-        updated = (
-            labels.join(proposed, "client_id", "left")
-            .select("client_id", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "client_id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if not changed:
-            return labels
-    raise RuntimeError(f"client groups did not settle within {max_rounds} rounds")
-
-
 def client_identity_groups(client: DataFrame) -> DataFrame:
     """Clients in an identity group of two or more: client_id, group_id (smallest id), group_size."""
-    labels = connected_components(client_link_keys(client))
+    keys = client_link_keys(client)
+    # linking every client to the smallest id of each key it has connects the same clients as all pairs would
+    smallest = keys.groupBy("key").agg(F.min("client_id").alias("first_id"), F.max("client_id").alias("last_id"))
+    links = keys.join(smallest.filter("first_id < last_id"), "key").select("client_id", "first_id")
+    labels = connected_components(links).select(F.col("id").alias("client_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     return labels.join(sizes, "label").select(
         "client_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint").alias("group_size")

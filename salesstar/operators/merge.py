@@ -49,11 +49,6 @@ def keep_ids(target: DataFrame, rows: DataFrame, keys: Sequence[str], id_col: st
     return rows.join(target.select(*keys, id_col), list(keys), "left")
 
 
-def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
-    """Rows that survive ``DELETE ... WHERE predicate``; a NULL predicate keeps the row."""
-    return target.filter(~predicate.eqNullSafe(F.lit(True)))
-
-
 def update_from_join(
     target: DataFrame, rows: DataFrame, on: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

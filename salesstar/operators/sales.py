@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import as_date, cents, date_id, line_net, mean_cents_rounded
+from salesstar.operators.merge import update_from_join
 from salesstar.sources.tables import sales_lines, usable_lines
 
 
@@ -69,15 +70,16 @@ def daily_product_sales(lines: DataFrame, invoices: DataFrame, products: DataFra
     """Per (invoice date, product) sales of usable lines of known products.
 
     ``lines`` and ``invoices`` hold one row per id; filter ``invoices`` to
-    the dates wanted before calling, and the filter reaches the scan.
-    Columns: date_id, invoice_date, product_id, quantity_sold (int),
-    net_amount, discount_amount, avg_unit_price (all decimal(9,2));
-    a total beyond its type raises.
+    the dates wanted before calling, and the filter reaches the scan.  Lines
+    are reduced to one row per date and product before products are looked
+    up, so a product on very many lines costs no more than another.
+    Columns: date_id, invoice_date, product_id, quantity_sold (bigint),
+    net_amount, discount_amount (decimal(18,2)), avg_unit_price.
     """
     known = products.select(F.col("id").alias("product_id")).distinct()
-    sl = sales_lines(lines, invoices).join(known, "product_id", "left_semi")
     return (
-        sl.groupBy("invoice_date", "product_id")
+        sales_lines(lines, invoices)
+        .groupBy("invoice_date", "product_id")
         .agg(
             F.sum("quantity").alias("quantity_sold"),
             F.sum("net").alias("net_amount"),
@@ -85,13 +87,14 @@ def daily_product_sales(lines: DataFrame, invoices: DataFrame, products: DataFra
             F.sum(cents(F.col("unit_price"))).alias("price_cents"),
             F.count("unit_price").alias("price_lines"),
         )
+        .join(known, "product_id", "left_semi")
         .select(
             date_id(F.col("invoice_date")).alias("date_id"),
             "invoice_date",
             "product_id",
-            F.col("quantity_sold").cast("int").alias("quantity_sold"),
-            F.col("net_amount").cast("decimal(9,2)").alias("net_amount"),
-            F.col("discount_amount").cast("decimal(9,2)").alias("discount_amount"),
+            F.col("quantity_sold").cast("bigint").alias("quantity_sold"),
+            F.col("net_amount").cast("decimal(18,2)").alias("net_amount"),
+            F.col("discount_amount").cast("decimal(18,2)").alias("discount_amount"),
             mean_cents_rounded(F.col("price_cents"), F.col("price_lines")).alias("avg_unit_price"),
         )
     )
@@ -114,9 +117,16 @@ def client_product_units(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def invoice_line_totals(lines: DataFrame) -> DataFrame:
-    """Exact net total per invoice id over its usable lines (one row per line id)."""
+    """Exact net total per invoice id over its usable lines, each line id once.
+
+    Copies of a line share its invoice, so one shuffle by invoice id serves
+    both dropping them and adding up.
+    """
     return (
         usable_lines(lines)
+        .filter(F.col("invoice_id").isNotNull())
+        .repartition("invoice_id")
+        .dropDuplicates(["invoice_id", "id"])
         .groupBy("invoice_id")
         .agg(F.sum(line_net(F.col("quantity"), F.col("unit_price"), F.col("discount"))).alias("line_total"))
     )
@@ -129,17 +139,16 @@ def invoice_totals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     invoices change nothing.  The line totals are aggregated before the
     join, so the join is one-to-one on invoice id.
     """
-    totals = invoice_line_totals(lines)
-    return (
-        invoices.join(totals, invoices["id"] == totals["invoice_id"], "left")
-        .select(
-            "id",
-            "invoice_date",
-            F.coalesce(F.col("line_total").cast("decimal(9,2)"), F.col("total_amount")).alias("total_amount"),
-            "client_id",
-            "recorded_at",
-        )
+    totals = invoice_line_totals(lines).select(
+        F.col("invoice_id").alias("id"), within_money(F.col("line_total")).alias("total_amount")
     )
+    return update_from_join(invoices, totals, ["id"], ["total_amount"])
+
+
+def within_money(total: Column) -> Column:
+    """The total as decimal(9,2); one that does not fit stops the job in any session mode."""
+    message = F.concat(F.lit("total does not fit decimal(9,2): "), total.cast("string"))
+    return F.when(F.abs(total) >= 10_000_000, F.raise_error(message)).otherwise(total).cast("decimal(9,2)")
 
 
 def invoice_total_mismatches(invoices: DataFrame, lines: DataFrame) -> DataFrame:

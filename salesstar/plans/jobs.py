@@ -18,11 +18,11 @@ from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
 from salesstar.operators import analytics, approx, constraints, identity, mining, models, sales
 from salesstar.operators.keys import assign_ids
 from salesstar.plans import generate, loads
-from salesstar.plans.warehouse import Warehouse
+from salesstar.plans.warehouse import DROP_ORDER, Warehouse
 from salesstar.session import shared_dir
 from salesstar.sources import csv as csv_file
-from salesstar.sources.schemas import OPERATIONAL_TABLES
-from salesstar.sources.tables import Sources, dedup, usable_lines
+from salesstar.sources.schemas import OPERATIONAL_TABLES, PRIMARY_KEYS
+from salesstar.sources.tables import Sources, dedup, source_path, usable_lines
 from salesstar.streaming import feeds
 
 DEFAULT_DAY = dt.date(2026, 3, 14)
@@ -53,7 +53,12 @@ def daily_sales_all_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product daily sales for every invoice date at once."""
     src = Sources(spark, folder)
     return sales.daily_product_sales(src["invoice_line"], src.invoices(), src["product"]).select(
-        "date_id", "product_id", "quantity_sold", "net_amount", "discount_amount", "avg_unit_price"
+        "date_id",
+        "product_id",
+        F.col("quantity_sold").cast("int").alias("quantity_sold"),
+        sales.within_money(F.col("net_amount")).alias("net_amount"),
+        sales.within_money(F.col("discount_amount")).alias("discount_amount"),
+        "avg_unit_price",
     )
 
 
@@ -61,14 +66,14 @@ def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices with their total recomputed from their lines, written as a new invoice table."""
     src = Sources(spark, folder)
     wh = new_warehouse(spark, "invoice_totals")
-    wh.replace("invoice", sales.invoice_totals(src.invoices(), src.lines()), ["id"])
+    wh.replace("invoice", sales.invoice_totals(src.invoices(), src["invoice_line"]), ["id"])
     return wh.table("invoice")
 
 
 def invoice_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose stored total differs from the net sum of their lines."""
     src = Sources(spark, folder)
-    return sales.invoice_total_mismatches(src.invoices(), src.lines())
+    return sales.invoice_total_mismatches(src.invoices(), src["invoice_line"])
 
 
 # ------------------------------------------------------- warehouse loads
@@ -286,14 +291,36 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the six sources; clean copies and a quarantine are written to a fresh database."""
     tables = _operational(spark, folder)
     wh = new_warehouse(spark, "validated")
-    with wh.stage("violations", constraints.source_violations(tables)) as violations:
-        for table, (clean, quarantine) in constraints.split_valid(tables, violations).items():
-            wh.replace(table, clean)
-            quarantine.write.saveAsTable(wh.name(f"quarantine_{table}"))
-        violations.write.saveAsTable(wh.name("violations"))
+    loads.load_source_tables(wh, tables)
+    constraints.source_violations(tables).write.saveAsTable(wh.name("violations"))
     return wh.table("violations")
 
 
+def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extracts into the declared source tables; rows with faults go to a quarantine."""
+    return loads.load_source_tables(new_warehouse(spark, "sources"), _operational(spark, folder))
+
+
+def archive_old_facts(spark: SparkSession, folder: str, keep_from: dt.date | str = dt.date(2026, 1, 1)) -> DataFrame:
+    """Move facts dated before ``keep_from`` to archives; rows and totals per fact and month."""
+    wh = new_warehouse(spark)
+    loads.backfill_range(wh, Sources(spark, folder), FIRST_DAY, LAST_DAY, BACKFILL_AS_OF)
+    return loads.archive_old_facts(wh, keep_from)
+
+
+def drop_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a warehouse, then drop its tables, children first; returns the order and the rows each held."""
+    src = Sources(spark, folder)
+    wh = new_warehouse(spark)
+    for table in OPERATIONAL_TABLES:
+        wh.replace(table, src[table].dropDuplicates(list(PRIMARY_KEYS[table])))
+    loads.backfill_range(wh, src, FIRST_DAY, LAST_DAY, BACKFILL_AS_OF)
+    rows = {table: wh.table(table).count() for table in DROP_ORDER}
+    wh.drop()
+    dropped = [(table, place, rows[table]) for place, table in enumerate(DROP_ORDER, 1)]
+    return spark.createDataFrame(dropped, "table_name string, drop_order int, rows_dropped bigint")
+
+
 def deduplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write one row per id of invoices and lines, and report the copies removed."""
     src = Sources(spark, folder)
@@ -442,7 +469,7 @@ def price_deviation_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def negative_net_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.negative_net_lines(Sources(spark, folder).lines())
+    return dedup(analytics.negative_net_lines(Sources(spark, folder)["invoice_line"]))
 
 
 def branch_region_sales(spark: SparkSession, folder: str, seed: int = loads.DEFAULT_SEED) -> DataFrame:
@@ -472,7 +499,8 @@ def approx_distinct_clients_daily(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_invoice_total_quantiles(Sources(spark, folder).lines())
+    src = Sources(spark, folder)
+    return approx.approx_invoice_total_quantiles(src["invoice_line"], src["invoice"])
 
 
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,26 +533,29 @@ def client_segments(spark: SparkSession, folder: str, as_of: dt.date | str = BAC
 
 # ------------------------------------------------------------- generators
 def generate_clients(
-    spark: SparkSession, folder: str, n: int | None = None, as_of: dt.date | str = BACKFILL_AS_OF, seed: int = 42
+    spark: SparkSession, folder: str, n: int = 50, as_of: dt.date | str = BACKFILL_AS_OF, seed: int = 42
 ) -> DataFrame:
-    """Sample clients named from the folder's name list; ``n`` defaults to the folder's client count."""
+    """Sample clients named from the folder's name list."""
     src = Sources(spark, folder)
-    size = n if n is not None else src["client"].count()
-    clients = generate.generate_clients(spark, src["name_pool"], size, as_of, seed)
+    clients = generate.generate_clients(spark, src["name_pool"], n, as_of, seed)
     wh = new_warehouse(spark, "generated")
     wh.replace("client", clients)
     return wh.table("client")
 
 
-def generate_sources(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF, seed: int = 42, **sizes: int) -> DataFrame:
-    """Six consistent sample tables; sizes default to the row counts of the folder's own tables."""
+def generate_sources(
+    spark: SparkSession,
+    folder: str,
+    products: int = 50,
+    clients: int = 50,
+    invoices: int = 50,
+    lines: int = 200,
+    as_of: dt.date | str = BACKFILL_AS_OF,
+    seed: int = 42,
+) -> DataFrame:
+    """Six consistent sample tables of the given sizes, named from the folder's name list."""
     src = Sources(spark, folder)
-    counts = {
-        "products": sizes.get("products") or src["product"].count(),
-        "clients": sizes.get("clients") or src["client"].count(),
-        "invoices": sizes.get("invoices") or src.invoices().count(),
-        "lines": sizes.get("lines") or src.lines().count(),
-    }
+    counts = {"products": products, "clients": clients, "invoices": invoices, "lines": lines}
     tables = generate.generate_sources(spark, src["name_pool"], as_of=as_of, seed=seed, **counts)
     out = f"{shared_dir(spark)}/generated-{uuid.uuid4().hex[:12]}"
     generate.write_sources(tables, out)
@@ -538,7 +569,8 @@ def generate_sources(spark: SparkSession, folder: str, as_of: dt.date | str = BA
 
 # --------------------------------------------------------------- streams
 def _feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return feeds.read_feed(spark, folder, table, file_glob=f"{table}.parquet")
+    """The table as a stream; it may be one file or a folder of files."""
+    return feeds.read_feed(spark, source_path(folder, table), table)
 
 
 def stream_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

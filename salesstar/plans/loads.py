@@ -8,7 +8,8 @@ twice leaves every table, surrogate ids and branches included, unchanged.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from salesstar.functions.expressions import (
     draw,
     month_name,
 )
-from salesstar.operators import sales
+from salesstar.operators import constraints, sales
 from salesstar.operators.keys import assign_ids, max_id
 from salesstar.operators.merge import insert_if_absent, keep_ids, upsert
 from salesstar.plans.warehouse import Warehouse
+from salesstar.sources.schemas import PRIMARY_KEYS
 from salesstar.sources.tables import Sources
 
 DEFAULT_SEED = 42
@@ -77,13 +79,13 @@ def dim_client_load(wh: Warehouse, client: DataFrame, as_of: dt.date | str) -> N
     """Type-1 upsert of every client; bands are re-measured on every run."""
     rows = client_dimension_rows(client, as_of)
     merged = upsert(wh.table("dim_client"), rows, ["id"], ["name", "sex", "birth_date", "age_band"], keep=())
-    wh.replace("dim_client", merged, ["id"])
+    wh.replace("dim_client", merged, ["id"], check_unique=True)
 
 
 def dim_product_load(wh: Warehouse, product: DataFrame) -> None:
     """Type-1 upsert of every product name; the list price is not kept."""
     merged = upsert(wh.table("dim_product"), product.select("id", "name"), ["id"], ["name"], keep=())
-    wh.replace("dim_product", merged, ["id"])
+    wh.replace("dim_product", merged, ["id"], check_unique=True)
 
 
 # ----------------------------------------------------------------------- facts
@@ -286,3 +288,67 @@ def reload_days(
     fact_daily_sales_replace(wh, src, src.invoices(F.col("invoice_date").isin(day_dates)), days, seed)
     fact_client_product_load(wh, src)
     return days
+
+
+# ------------------------------------------------------- sources and archives
+def load_source_tables(wh: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the rows that break no declared rule; the others go to ``quarantine_<table>`` with their faults.
+
+    Returns rows read, copies, refused and stored per table.
+    """
+
+    def keep(table: str, rows: DataFrame) -> DataFrame:
+        rows.write.saveAsTable(wh.name(f"judged_{table}"))
+        return wh.table(f"judged_{table}")
+
+    parts = []
+    own, parent = F.size("own_faults") > 0, F.col("parent_fault")
+    for table, rows in constraints.judged_rows(tables, keep).items():
+        store_valid(wh, table, rows.filter(~own & ~parent).drop("own_faults", "parent_fault"))
+        rows.filter(own | parent).write.saveAsTable(wh.name(f"quarantine_{table}"))
+        read = tables[table].count()
+        counts = rows.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(read).cast("bigint").alias("rows_read"),
+            (F.lit(read) - F.count(F.lit(1))).alias("copies"),
+            F.count_if(own).alias("own_faults"),
+            F.count_if(~own & parent).alias("parent_faults"),
+            F.count_if(~own & ~parent).alias("rows_stored"),
+        )
+        parts.append(counts)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def store_valid(wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Replace a source table; a null in a required column or a repeated key stops the load and changes nothing."""
+    wh.replace(table, rows, PRIMARY_KEYS[table], check_unique=True, required=constraints.required_columns(table))
+
+
+def archive_old_facts(wh: Warehouse, keep_from: dt.date | str) -> DataFrame:
+    """Move visits and daily sales dated before ``keep_from`` to ``archive_<fact>``.
+
+    Days are first copied, replacing what an interrupted run may have copied,
+    and then deleted from the fact, so starting again loses and doubles nothing.
+    Returns archived and live rows per fact and month.
+    """
+    parts = []
+    for fact in ("fact_visit", "fact_daily_sales"):
+        archive = f"archive_{fact}"
+        if archive not in wh.tables():
+            wh.spark.sql(f"CREATE TABLE {wh.name(archive)} LIKE {wh.name(fact)}")
+        old = wh.table(fact).filter(F.col("date_id") < date_key(keep_from))
+        days = [r["date_id"] for r in old.select("date_id").distinct().collect()]  # at most one per calendar day
+        wh.copy_days(fact, archive, days)
+        wh.delete_days(fact, days)
+        both = wh.table(archive).withColumn("archived", F.lit(True)).unionByName(wh.table(fact).withColumn("archived", F.lit(False)))
+        day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+        sales_fact = fact == "fact_daily_sales"
+        parts.append(
+            both.groupBy(F.lit(fact).alias("fact_name"), F.date_format(day, "yyyy-MM").alias("month")).agg(
+                F.count_if("archived").alias("archived_rows"),
+                F.count_if(~F.col("archived")).alias("live_rows"),
+                (F.sum("quantity_sold") if sales_fact else F.lit(None)).cast("bigint").alias("quantity_total"),
+                (F.sum("net_amount") if sales_fact else F.lit(None)).cast("decimal(18,2)").alias("net_total"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -52,6 +52,10 @@ DROP_ORDER = (
 )
 
 
+# Name ending of a table that has been replaced and is about to be dropped.
+_REPLACED = "__replaced"
+
+
 class ValidationError(RuntimeError):
     """New rows broke a key or type rule; the target table was not changed."""
 
@@ -88,6 +92,7 @@ class Warehouse:
         """Create the database and declare its tables, empty (existing ones are kept)."""
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
+        self._finish_switches()
         tables: dict[str, StructType] = {}
         if include_sources:
             tables.update({t: SOURCE_SCHEMAS[t] for t in OPERATIONAL_TABLES})
@@ -138,8 +143,8 @@ class Warehouse:
         """Materialise ``rows`` as a staging table for the duration of a ``with`` block."""
         return self._stage(table, rows)
 
-    def _check(self, table: str, staged: DataFrame, keys: Sequence[str], check_unique: bool) -> None:
-        """Fail when a key column is null or, with ``check_unique``, when the id or the key repeats.
+    def _check(self, table: str, staged: DataFrame, keys: Sequence[str], check_unique: bool, required: Sequence[str] = ()) -> None:
+        """Fail when a key or ``required`` column is null or, with ``check_unique``, when the id or the key repeats.
 
         All rules are evaluated by one aggregate over the staged rows.
         """
@@ -148,7 +153,7 @@ class Warehouse:
         if not key_cols:
             return
         any_null = F.col(key_cols[0]).isNull()
-        for k in key_cols[1:]:
+        for k in [*key_cols[1:], *required]:
             any_null = any_null | F.col(k).isNull()
         measures = [F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys")]
         if check_unique and has_id:
@@ -162,11 +167,58 @@ class Warehouse:
             if name in result and result[name] != result["rows"]:
                 raise ValidationError(f"{table}: {name} repeat in the new rows")
 
-    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = (), check_unique: bool = False) -> None:
-        """Replace the whole table by ``rows`` after staging and checking them."""
-        with self._stage(table, rows.select(*self.columns(table))) as staged:
-            self._check(table, staged, keys, check_unique)
-            staged.write.insertInto(self.name(table), overwrite=True)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        check_unique: bool = False,
+        required: Sequence[str] = (),
+    ) -> None:
+        """Replace the whole table by ``rows``: write a new version beside it, check it, then switch.
+
+        A failed write or check leaves the table as it was.  If the switch
+        itself is interrupted, :meth:`create` completes it.
+        """
+        version, old = f"{table}__next_{uuid.uuid4().hex[:10]}", f"{table}{_REPLACED}"
+        self.spark.sql(f"CREATE TABLE {self.name(version)} LIKE {self.name(table)}")
+        try:
+            rows.select(*self.columns(table)).write.insertInto(self.name(version))
+            self._check(table, self.table(version), keys, check_unique, required)
+        except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(version)}")
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(old)}")
+        self.spark.sql(f"ALTER TABLE {self.name(version)} RENAME TO {self.name(table)}")
+        self.spark.sql(f"DROP TABLE {self.name(old)}")
+        self.refresh(table)
+
+    def _finish_switches(self) -> None:
+        """Bring back tables whose replacement stopped between the two renames."""
+        present = set(self.tables())
+        for old in sorted(t for t in present if t.endswith(_REPLACED)):
+            table = old.removesuffix(_REPLACED)
+            if table not in present:
+                self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {self.name(table)}")
+
+    def copy_days(self, table: str, target: str, days: Iterable[int]) -> None:
+        """Copy day partitions to a table of the same form, replacing those days there."""
+        (part,) = PARTITION_COLUMNS[table]
+        days = sorted(set(days))
+        if days:
+            with self._dynamic_overwrite():
+                rows = self.table(table).filter(F.col(part).isin(days)).hint("rebalance", part)
+                rows.write.insertInto(self.name(target), overwrite=True)
+            self.refresh(target)
+
+    def delete_days(self, table: str, days: Iterable[int]) -> None:
+        """Delete the given day partitions."""
+        (part,) = PARTITION_COLUMNS[table]
+        days = sorted(set(days))
+        for i in range(0, len(days), 500):
+            specs = ", ".join(f"PARTITION ({part} = {v})" for v in days[i : i + 500])
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
         self.refresh(table)
 
     def replace_partitions(
@@ -183,13 +235,10 @@ class Warehouse:
             self._check(table, staged, keys, check_unique)
             filled = {r[0] for r in staged.select(part).distinct().collect()}
             if filled:
+                # one task writes a day, so a day is one file unless it is very large
                 with self._dynamic_overwrite():
-                    staged.write.insertInto(self.name(table), overwrite=True)
-        emptied = sorted(set(clear) - filled)
-        for i in range(0, len(emptied), 500):
-            specs = ", ".join(f"PARTITION ({part} = {v})" for v in emptied[i : i + 500])
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
-        self.refresh(table)
+                    staged.hint("rebalance", part).write.insertInto(self.name(table), overwrite=True)
+        self.delete_days(table, set(clear) - filled)
 
     @contextlib.contextmanager
     def _dynamic_overwrite(self):

@@ -8,6 +8,7 @@ schema and fails the whole read on a malformed row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 VISIT_CSV_SCHEMA = StructType(
@@ -28,9 +29,15 @@ def csv_export(df: DataFrame, path: str) -> None:
 
 
 def csv_import(spark: SparkSession, path: str, schema: StructType = VISIT_CSV_SCHEMA) -> DataFrame:
-    """Read a CSV folder written by :func:`csv_export`; a malformed row fails the read."""
-    return (
+    """Read a CSV folder written by :func:`csv_export`; a malformed row fails the read.
+
+    Every column is parsed, whichever are used later, so counting the rows of
+    a malformed file fails as well.
+    """
+    rows = (
         spark.read.schema(schema)
         .options(header="true", sep=",", lineSep="\n", nullValue="NULL", mode="FAILFAST", enforceSchema="false")
         .csv(path)
     )
+    # always true, but it needs every column
+    return rows.filter(F.length(F.concat_ws(",", *[F.col(c).cast("string") for c in rows.columns])) >= 0)

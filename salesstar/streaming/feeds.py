@@ -34,18 +34,21 @@ from salesstar.sources.tables import Sources, dedup
 
 def read_feed(
     spark: SparkSession,
-    folder: str,
+    path: str,
     table: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder`` with ``table``'s schema."""
+    """A streaming DataFrame over a Parquet file or folder of files with ``table``'s schema.
+
+    A path without files is an error, not an empty stream.
+    """
+    if not spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path).inputFiles():
+        raise FileNotFoundError(f"no Parquet files for {table} in {path}")
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a pattern that only matches itself, the path may be one file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_available(
@@ -174,44 +177,34 @@ def stream_visit_gaps(invoices: DataFrame, wh: Warehouse, checkpoint: str) -> Da
 
 
 # ------------------------------------------------------- arrivals per hour
-def stream_arrivals_by_hour(
-    lines: DataFrame, invoices: DataFrame, wh: Warehouse, checkpoint: str, watermark: str = "1 day"
-) -> DataFrame:
-    """Lines, units and late lines per hour of arrival, upserted into ``arrivals_by_hour``.
-
-    Copies of a line share their arrival time, so duplicates are dropped
-    within the watermark and the hourly state is released once an hour is
-    older than the watermark.  A line is late when it arrives on a calendar
-    day after its invoice's date; lines of unknown invoices are not late.
+def stream_arrivals_by_hour(lines: DataFrame, invoices: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Lines, units and late lines per hour of arrival.
+
+    Each line id counts once, however late its copies come.  A batch stores
+    its own counts per hour under its id, so a replayed batch changes nothing,
+    and files may arrive in any order; an hour's counts are the sums over
+    all batches.  A line is late when it arrives on a calendar day after its
+    invoice's date; lines of unknown invoices are not late.
     """
-    name = wh.name("arrivals_by_hour")
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (window_start timestamp, lines bigint, units bigint, late_lines bigint) USING parquet"
-    )
+    _batch_table(wh, "arrivals_by_hour", "window_start timestamp, lines bigint, units bigint, late_lines bigint")
     inv = dedup(invoices).select(F.col("id").alias("invoice_id"), "invoice_date")
-    unique = lines.withWatermark("recorded_at", watermark).dropDuplicatesWithinWatermark(["id"])
-    flagged = unique.join(inv, "invoice_id", "left").withColumn(
-        "late", F.coalesce(F.to_date("recorded_at") > F.col("invoice_date"), F.lit(False))
-    )
-    hourly = flagged.groupBy(F.window("recorded_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
-        F.count_if("late").alias("late_lines"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.col("w.start").alias("window_start"),
-            F.col("lines").cast("bigint").alias("lines"),
-            F.col("units").cast("bigint").alias("units"),
-            F.col("late_lines").cast("bigint").alias("late_lines"),
+        late = F.coalesce(F.to_date("recorded_at") > F.col("invoice_date"), F.lit(False))
+        hourly = (
+            batch.join(inv, "invoice_id", "left")
+            .groupBy(F.date_trunc("hour", "recorded_at").alias("window_start"))
+            .agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+                F.count_if(late).alias("late_lines"),
+            )
         )
-        current = wh.table("arrivals_by_hour")
-        merged = current.join(rows.select("window_start"), "window_start", "left_anti").unionByName(rows)
-        wh.replace("arrivals_by_hour", merged)
+        _overwrite_batch(wh, "arrivals_by_hour", hourly, batch_id)
 
-    run_available(hourly, checkpoint, handle, output_mode="update")
-    return wh.table("arrivals_by_hour")
+    run_available(lines.dropDuplicates(["id"]), checkpoint, handle)
+    counts = [F.sum(c).cast("bigint").alias(c) for c in ("lines", "units", "late_lines")]
+    return wh.table("arrivals_by_hour").groupBy("window_start").agg(*counts)
 
 
 # ----------------------------------------------------- warehouse refresh

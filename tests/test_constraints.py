@@ -58,7 +58,9 @@ def test_each_rule_reports_its_fault(spark):
     assert nulls == {("client", "name"): 1, ("invoice_line", "unit_price"): 1, ("invoice_line", "discount"): 1}
     keys = {(r.table_name, r.key_value): r.row_count for r in constraints.check_primary_keys(faulty).collect()}
     assert keys == {("invoice", "1"): 2}
-    clean = constraints.split_valid(faulty, constraints.source_violations(faulty))
-    assert clean["client"][0].filter("id = 100").count() == 0
-    assert clean["invoice"][0].filter("id = 1").count() == 1
-    assert {r.rule for r in clean["invoice_line"][1].collect()} == {"orphan", "null"}
+    judged = constraints.judged_rows(faulty, lambda table, rows: rows)
+    bad = {t: {r[0]: (set(r.own_faults), r.parent_fault) for r in d.collect() if r.own_faults or r.parent_fault} for t, d in judged.items()}
+    assert bad["client"] == {100: ({"null name", "too_long email"}, False)}
+    assert bad["invoice"].keys() == {1000}
+    assert bad["invoice_line"] == {5000: ({"orphan invoice_id", "null unit_price", "null discount"}, False)}
+    assert judged["invoice"].filter("id = 1").count() == 1

@@ -105,6 +105,12 @@ def test_frequent_sets_and_rules_match_brute_force(spark):
     got = {tuple(r["items"]): r["invoices"] for r in jobs.frequent_product_sets(spark, folder, support).collect()}
     assert got == expected
     rules = jobs.product_association_rules(spark, folder, support, 0.2).collect()
+    assert {(tuple(r["antecedent"]), r["consequent"]) for r in rules} == {
+        (tuple(sorted(set(s) - {c})), c)
+        for s, count in expected.items()
+        for c in s
+        if len(s) > 1 and count >= 0.2 * expected[tuple(sorted(set(s) - {c}))]
+    }
     for r in rules:
         s = tuple(sorted(r["antecedent"] + [r["consequent"]]))
         assert r["invoices"] == expected[s]
@@ -129,7 +135,7 @@ def test_quantiles_within_rank_error(spark):
     _, totals = duckdb_rows(
         folder,
         """SELECT SUM(quantity * unit_price - discount) FROM (SELECT DISTINCT * FROM invoice_line)
-           WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND discount IS NOT NULL GROUP BY invoice_id""",
+           WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND discount IS NOT NULL AND invoice_id IN (SELECT id FROM invoice) GROUP BY invoice_id""",
     )
     values = sorted(float(t[0]) for t in totals)
     n = len(values)
