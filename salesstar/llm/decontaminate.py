@@ -34,7 +34,6 @@ SAMPLES = 5
 BLOCK_BYTES = 16 << 20
 MAX_EDITS = 0.2
 RECALL = 0.98
-_FILTER_BITS = 22
 
 
 def repetitions(recall: float = RECALL, edited: float = 0.2) -> int:
@@ -53,8 +52,8 @@ class Walk:
     def keys(self, words: np.ndarray, starts: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Keys of the windows at ``starts``, and which windows they are.
 
-        ``known`` marks the values that keys can have after half of the
-        samples; windows with another value stop there.
+        ``known`` marks the first bits that keys can have after half of the
+        samples; windows with others stop there.
         """
         at, rows = starts.copy(), np.arange(len(starts))
         key, end = np.zeros(len(starts), np.uint64), starts + self.window
@@ -68,7 +67,7 @@ class Walk:
                 key = mix((key ^ word) + np.uint64(step))
                 taken += 1
                 if taken == SAMPLES // 2 and known is not None:
-                    keep = np.flatnonzero(known[key >> np.uint64(64 - _FILTER_BITS)])
+                    keep = np.flatnonzero(known[key >> np.uint64(65 - len(known).bit_length())])
                     at, rows, key, end, word = at[keep], rows[keep], key[keep], end[keep], word[keep]
                 if taken == len(self.steps):
                     break
@@ -136,11 +135,12 @@ class ItemIndex:
         starts = np.concatenate([np.arange(a, b - self.window + 1) for a, b in zip(first[:-1], first[1:])])
         owner = np.searchsorted(first, starts, side="right") - 1
         self.tables = []
+        bits = len(starts).bit_length() + 6  # about one window in a hundred passes by chance
         for walk in _walks(self.window):
             key, _ = walk.keys(words, starts)
             order = np.argsort(key, kind="stable")
-            known = np.zeros(1 << _FILTER_BITS, bool)
-            known[walk.half().keys(words, starts)[0] >> np.uint64(64 - _FILTER_BITS)] = True
+            known = np.zeros(1 << bits, bool)
+            known[walk.half().keys(words, starts)[0] >> np.uint64(64 - bits)] = True
             self.tables.append((walk, key[order], owner[order], (starts - first[owner])[order], known))
 
     def find(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
