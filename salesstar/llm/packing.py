@@ -31,7 +31,7 @@ from salesstar.llm.text import slices
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 RANK_ROWS = 100_000
 
 
@@ -112,6 +112,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str
                 ],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+        encoder.words.clear()  # the worker process lives on
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
