@@ -49,37 +49,41 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class KnownWords(dict):
+    """Ids of words, as bytes, found out when first asked for; starts afresh when full."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        self.letters = _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        ids = self[word] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(shown)])
+        return ids
+
+
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Words and their ids are kept until the cache is full and starts afresh.
     Texts with other characters than ``_PLAIN``, and all texts of tokenizers
     that split by another rule, are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.letters = _byte_letters()
+        self.words = KnownWords(self.tokenizer)
         rules = json.loads(self.tokenizer.to_str())
         steps = [s["type"] for s in (rules["normalizer"] or {}).get("normalizers", [])]
         splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         self.plain = steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("pattern") == {"Regex": _SPLIT_RULE}
 
-    def _learn(self, word: str) -> None:
-        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        self.words[word] = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
-
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if not self.plain or "<|" in text or not _PLAIN.fullmatch(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        split = _PLAIN_WORDS.findall(text.lower())
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        for word in set(split).difference(self.words):
-            self._learn(word)
-        return b"".join(map(self.words.__getitem__, split))
+        return b"".join(map(self.words.__getitem__, _PLAIN_WORDS.findall(text.lower())))
 
 
 @lru_cache(maxsize=1)
