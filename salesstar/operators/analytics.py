@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import age_band, as_date, date_id, day_name
@@ -230,20 +230,29 @@ def product_penetration(sl: DataFrame) -> DataFrame:
 
 
 def sales_by_age_band(sl: DataFrame, client: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """All-time sales by age band and normalised sex, for clients present in the client table."""
+    """All-time sales by age band and normalised sex, for clients present in the client table.
+
+    Lines are reduced to one row per client before clients are looked up.  An
+    invoice has one client, so invoices per client add up.
+    """
+    bought = sl.filter(F.col("client_id").isNotNull()).groupBy("client_id").agg(
+        F.countDistinct("invoice_id").alias("invoices"), F.sum("quantity").alias("quantity"), F.sum("net").alias("net")
+    )
     people = client.select(
         F.col("id").alias("client_id"),
         age_band(F.col("birth_date"), F.lit(as_date(as_of))).alias("age_band"),
         F.upper(F.trim(F.col("sex"))).alias("sex"),
     )
+    # a client listed more than once counts once, but its sales count for each listing
+    listed = people.groupBy("client_id", "age_band", "sex").agg(F.count(F.lit(1)).alias("times"))
     return (
-        sl.join(people, "client_id")
+        bought.join(listed, "client_id")
         .groupBy("age_band", "sex")
         .agg(
-            F.countDistinct("client_id").alias("clients"),
-            F.countDistinct("invoice_id").alias("invoices"),
-            F.sum("quantity").cast("bigint").alias("quantity_sold"),
-            F.sum("net").cast(WIDE).alias("net_amount"),
+            F.count(F.lit(1)).alias("clients"),
+            F.sum("invoices").alias("invoices"),
+            F.sum(F.col("quantity") * F.col("times")).cast("bigint").alias("quantity_sold"),
+            F.sum(F.col("net") * F.col("times")).cast(WIDE).alias("net_amount"),
         )
         .select(
             "age_band",
@@ -506,18 +515,25 @@ def discount_share_by_product(sl: DataFrame) -> DataFrame:
 
 
 def price_deviation_by_product(lines: DataFrame, product: DataFrame) -> DataFrame:
-    """How often lines sold below, at or above the list price, and the price range seen."""
+    """How often lines sold below, at or above the list price, and the price range seen.
+
+    Lines are counted per product and price before products are looked up.
+    """
     listed = product.filter(F.col("price").isNotNull()).select(F.col("id").alias("product_id"), F.col("price").alias("list_price"))
-    priced = lines.filter(F.col("unit_price").isNotNull()).select("product_id", "unit_price")
+    priced = lines.filter(F.col("unit_price").isNotNull()).groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
     p = F.col("unit_price")
     lp = F.col("list_price")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     return (
         priced.join(listed, "product_id")
         .groupBy("product_id", "list_price")
         .agg(
-            F.count_if(p < lp).alias("lines_below"),
-            F.count_if(p == lp).alias("lines_at"),
-            F.count_if(p > lp).alias("lines_above"),
+            lines_where(p < lp).alias("lines_below"),
+            lines_where(p == lp).alias("lines_at"),
+            lines_where(p > lp).alias("lines_above"),
             F.min(p).alias("min_unit_price"),
             F.max(p).alias("max_unit_price"),
         )

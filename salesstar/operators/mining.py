@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_PRODUCTS = 1_000_000  # ids, 8 bytes each
+
 
 def basket_items(sl: DataFrame) -> DataFrame:
     """Distinct (invoice_id, product_id) of sales lines."""
@@ -22,11 +24,13 @@ def basket_items(sl: DataFrame) -> DataFrame:
 
 def product_pair_counts(sl: DataFrame, min_invoices: int = 10) -> DataFrame:
     """Unordered pairs of different products held together by at least ``min_invoices`` invoices."""
-    items = basket_items(sl)
+    items = basket_items(sl).checkpoint()
     frequent = (
         items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices).select("product_id")
-    )
-    kept = items.join(frequent, "product_id", "left_semi")
+    ).checkpoint()
+    # broadcast, a product on very many invoices needs no shuffle of its own
+    small = frequent.count() <= BROADCAST_PRODUCTS
+    kept = items.join(F.broadcast(frequent) if small else frequent, "product_id", "left_semi")
     a = kept.select("invoice_id", F.col("product_id").alias("product_a"))
     b = kept.select("invoice_id", F.col("product_id").alias("product_b"))
     return (

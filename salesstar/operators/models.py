@@ -153,6 +153,7 @@ def client_return_model(
         .join(train_clients, "client_id", "left_semi")
         .join(returned, "client_id", "left")
         .fillna({"label": 0.0})
+        .checkpoint()  # fitting reads it in every pass
     )
     pipeline = Pipeline(
         stages=[
@@ -180,7 +181,7 @@ def client_segments(invoices: DataFrame, sl: DataFrame, as_of: dt.date | str, k:
         F.log1p(F.col("recency_days").cast("double")).alias("f_recency"),
         F.log1p(F.col("frequency").cast("double")).alias("f_frequency"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f_monetary"),
-    )
+    ).checkpoint()  # fitting reads it in every pass
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw"),

@@ -166,9 +166,7 @@ def fact_client_product_load(wh: Warehouse, src: Sources) -> None:
 # --------------------------------------------------------------- whole loads
 def load_dimensions(wh: Warehouse, src: Sources, dates: DataFrame, as_of: dt.date | str) -> None:
     dim_date_load(wh, dates)
-    dim_branch_load(wh, src["branch"])
-    dim_client_load(wh, src["client"], as_of)
-    dim_product_load(wh, src["product"])
+    load_undated_dimensions(wh, src, as_of)
 
 
 def warehouse_load_day(
@@ -236,6 +234,13 @@ def backfill_range(
     return wh.summary()
 
 
+def load_undated_dimensions(wh: Warehouse, src: Sources, as_of: dt.date | str) -> None:
+    """Branches, clients and products: the dimensions that are loaded whole, whatever the day."""
+    dim_branch_load(wh, src["branch"])
+    dim_client_load(wh, src["client"], as_of)
+    dim_product_load(wh, src["product"])
+
+
 def reload_days(
     wh: Warehouse,
     src: Sources,
@@ -243,24 +248,35 @@ def reload_days(
     as_of: dt.date | str,
     seed: int = DEFAULT_SEED,
 ) -> list[int]:
+    """Reload all that newly ``arrived`` invoices touch: dimensions, their sale days, and client-product totals.
+
+    ``src`` must already contain the arrived invoices.  Returns the touched day keys.
+    """
+    wh.create()
+    load_undated_dimensions(wh, src, as_of)
+    days = reload_day_facts(wh, src, arrived, seed)
+    if days:
+        fact_client_product_load(wh, src)
+    return days
+
+
+def reload_day_facts(wh: Warehouse, src: Sources, arrived: DataFrame, seed: int = DEFAULT_SEED) -> list[int]:
     """Reload the sale days that newly ``arrived`` invoices touch, and repair visit gaps.
 
-    ``src`` must already contain the arrived invoices.  Touched days get
-    their dimension row, visits and daily sales recomputed; every visit of
-    an affected client whose gap changed (the next visit after a newly
-    filled date) is corrected; the client-product snapshot is refreshed.
-    Returns the touched day keys.
+    Touched days get their calendar row, visits and daily sales recomputed;
+    every visit of an affected client whose gap changed (the next visit after
+    a newly filled date) is corrected.  Tables that are only kept whole are
+    left alone.  Returns the touched day keys.
     """
     touched = arrived.filter(F.col("invoice_date").isNotNull()).select("invoice_date").distinct()
     days = sorted(r[0] for r in touched.select(date_id(F.col("invoice_date"))).collect())
     if not days:
         return []
-    wh.create()
     day_dates = [dt.date(d // 10000, d // 100 % 100, d % 100) for d in days]
     # The touched days are a handful of calendar dates; building them on the
     # warehouse's own session keeps a streaming batch's session out of the writes.
     dates = wh.spark.createDataFrame([(d,) for d in day_dates], "calendar_date date")
-    load_dimensions(wh, src, dates, as_of)
+    dim_date_load(wh, dates)
 
     invoices = src["invoice"]
     # Every client invoiced on a touched day: the newly arrived ones and the
@@ -286,7 +302,6 @@ def reload_days(
     fact_visit_upsert(wh, changed)
 
     fact_daily_sales_replace(wh, src, src.invoices(F.col("invoice_date").isin(day_dates)), days, seed)
-    fact_client_product_load(wh, src)
     return days
 
 

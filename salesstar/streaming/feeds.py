@@ -112,9 +112,9 @@ def stream_client_product_totals(
     """Maintain all-history units per (client, product) in fact_client_product from a line feed.
 
     ``invoices`` is the complete invoice table.  Each batch's new lines are
-    reduced to per-pair units and stored under the batch id; the totals of
-    the pairs a batch touches are then recomputed from all stored batches
-    and upserted, so a replayed batch changes nothing.
+    reduced to per-pair units and stored under the batch id, so a replayed
+    batch changes nothing.  The totals are added up from all stored batches
+    once, after the last one; a run that stopped before is made good by the next.
     """
     _batch_table(wh, "client_product_batches", "client_id bigint, product_id bigint, quantity_sold bigint")
     inv = dedup(invoices)
@@ -124,16 +124,11 @@ def stream_client_product_totals(
             "client_id", "product_id", F.col("quantity_sold").cast("bigint").alias("quantity_sold")
         )
         _overwrite_batch(wh, "client_product_batches", units, batch_id)
-        touched = wh.table("client_product_batches").filter(F.col("batch_id") == batch_id).select("client_id", "product_id")
-        totals = (
-            wh.table("client_product_batches")
-            .join(touched, ["client_id", "product_id"], "left_semi")
-            .groupBy("client_id", "product_id")
-            .agg(F.sum("quantity_sold").cast("int").alias("quantity_sold"))
-        )
-        wh.upsert_table("fact_client_product", totals, ["client_id", "product_id"], ["quantity_sold"])
 
     run_available(lines.dropDuplicates(["id"]), checkpoint, handle)
+    stored = wh.table("client_product_batches").groupBy("client_id", "product_id")
+    totals = stored.agg(F.sum("quantity_sold").cast("int").alias("quantity_sold"))
+    wh.upsert_table("fact_client_product", totals, ["client_id", "product_id"], ["quantity_sold"])
     return wh.table("fact_client_product").select(
         "client_id", "product_id", F.col("quantity_sold").cast("bigint").alias("quantity_sold")
     )
@@ -215,12 +210,17 @@ def stream_daily_refresh(
 
     Each batch recomputes its days from ``src`` (the current snapshots), so
     a replayed batch rewrites the same rows and nothing is added twice.
+    Tables that are kept whole are written once per run: clients, products
+    and branches before the first batch, client-product totals after the last.
     Returns the warehouse summary.
     """
+    wh.create()
+    loads.load_undated_dimensions(wh, src, as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loads.reload_days(wh, src, batch.select("invoice_date", "client_id"), as_of, seed)
+        loads.reload_day_facts(wh, src, batch.select("invoice_date", "client_id"), seed)
 
     run_available(invoices, checkpoint, handle)
+    loads.fact_client_product_load(wh, src)
     return wh.summary()
 
