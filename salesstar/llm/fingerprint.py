@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from salesstar.llm.text import mix, slices, utf8, word_hashes
 
@@ -27,6 +29,7 @@ RATES = tuple(4.0**-k / 2 for k in range(6))
 DIGITS = 4
 FEWEST = 3
 _FLUSH = 4_000_000
+_BLOCK = 8192
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (len(RATES), SUBSETS), dtype=np.uint64)
 _LIMITS = np.array([int(r * 2**64) for r in RATES], np.uint64)
@@ -74,13 +77,17 @@ def fingerprint(terms: np.ndarray, known: np.ndarray) -> str:
         at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
         inside = terms[known[at] == terms]
         terms = inside if len(inside) >= FEWEST else terms
-    parts = []
-    for seeds, limit in zip(_SEEDS, _LIMITS):
-        drawn = mix(terms[None, :] ^ seeds[:, None])
-        value = np.where(drawn < limit, mix(drawn + np.uint64(1)), np.uint64(0)).sum(1, dtype=np.uint64)
-        short = value >> np.uint64(64 - 4 * DIGITS)
-        parts += np.where((short == 0) & (value > 0), np.uint64(1), short).tolist()
-    return "".join(f"{p:0{DIGITS}x}" for p in parts)
+    value = np.zeros(_SEEDS.size, np.uint64)
+    for part in np.array_split(terms, len(terms) // _BLOCK + 1):
+        drawn = mix(part[None, :] ^ _SEEDS.reshape(-1, 1))
+        inside = drawn < np.repeat(_LIMITS, SUBSETS)[:, None]
+        # few terms are in a subset, so only those are hashed again
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(drawn[inside] + np.uint64(1)), dtype=np.uint64)])
+        ends = np.cumsum(inside.sum(1))
+        value += np.diff(total[ends], prepend=total[:1])
+    short = value >> np.uint64(64 - 4 * DIGITS)
+    short = np.where((short == 0) & (value > 0), np.uint64(1), short)
+    return "".join([f"{p:0{DIGITS}x}" for p in short.tolist()])
 
 
 def with_fingerprints(docs: DataFrame, known: np.ndarray, columns: dict[str, str]) -> DataFrame:
@@ -102,25 +109,28 @@ def with_fingerprints(docs: DataFrame, known: np.ndarray, columns: dict[str, str
 
 
 def likeness(a: str, b: str) -> Column:
-    """How alike two fingerprint columns are, from 0 to 1.
+    """How alike two fingerprint columns are, from 0 to 1; null if either is.
 
     Within each subset size, the share of equal hashes among the subsets that
     hold terms of either text; the size with the highest share counts, since
     large subsets change with every edit.  Equal fingerprints give 1.
     """
-    blank = "0" * DIGITS
-    numbers = F.sequence(F.lit(0), F.lit(len(RATES) * SUBSETS - 1))
-    pairs = F.transform(
-        numbers,
-        lambda k: F.struct(
-            F.substr(F.col(a), k * DIGITS + 1, F.lit(DIGITS)).alias("a"), F.substr(F.col(b), k * DIGITS + 1, F.lit(DIGITS)).alias("b")
-        ),
-    )
-
-    def share(rate: Column) -> Column:
-        own = F.filter(F.slice(pairs, rate * SUBSETS + 1, SUBSETS), lambda p: (p["a"] != blank) | (p["b"] != blank))
-        equal = F.size(F.filter(own, lambda p: p["a"] == p["b"]))
-        return F.when(F.size(own) >= FEWEST, equal / F.size(own)).otherwise(0.0)
-
-    best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(len(RATES) - 1)), share))
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(best)
+    return _likeness(F.col(a), F.col(b))
+
+
+@F.pandas_udf(DoubleType())
+def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    known = (a.notna() & b.notna()).to_numpy()
+    left, right = _hashes(a[known]), _hashes(b[known])
+    blank = b"0" * DIGITS
+    own = (left != blank) | (right != blank)
+    size = own.sum(2)
+    share = np.where(size >= FEWEST, (own & (left == right)).sum(2) / np.maximum(size, 1), 0.0).max(1, initial=0.0)
+    out = np.full(len(a), np.nan)
+    out[known] = np.where((left == right).all((1, 2)), 1.0, share)
+    return pd.Series(out).astype("Float64").where(known)
+
+
+def _hashes(prints: pd.Series) -> np.ndarray:
+    """The hashes of each fingerprint, by subset size."""
+    return np.frombuffer("".join(prints).encode(), f"S{DIGITS}").reshape(-1, len(RATES), SUBSETS)
