@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
-from salesstar.operators import analytics, approx, constraints, identity, mining, models, sales
+from salesstar.operators import analytics, approx, audit, constraints, identity, mining, models, sales
 from salesstar.operators.keys import assign_ids
 from salesstar.plans import generate, loads
 from salesstar.plans.warehouse import DROP_ORDER, Warehouse
@@ -337,6 +337,18 @@ def deduplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def missing_invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in the invoice numbering, with the sales lines that name an invoice which never arrived."""
+    src = Sources(spark, folder)
+    return audit.missing_invoice_numbers(src["invoice"], src["invoice_line"])
+
+
+def audit_nightly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale date, what the nightly load left out or got wrong because rows arrived after it ran."""
+    src = Sources(spark, folder)
+    return audit.audit_nightly_loads(src.invoices(), src["invoice_line"], src["product"])
+
+
 def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
     return identity.duplicate_product_names(Sources(spark, folder)["product"])
 
