@@ -161,6 +161,9 @@ def test_equal_texts_have_equal_fingerprints_and_edits_change_few(spark):
         like[r.doc_id % 3].append(r.like)
     assert set(like[0]) == {1.0} and np.mean(like[1]) > 0.8 and np.mean(like[2]) < 0.2
     assert fingerprint.with_fingerprints(docs(spark, ODD), known, {"a": "text"}).count() == len(ODD)
+    missing = made.select("a", F.lit(None).cast("string").alias("none"))
+    assert {r[0] for r in missing.select(fingerprint.likeness("a", "none")).collect()} == {None}
+    assert made.limit(0).select(fingerprint.likeness("a", "b")).collect() == []
 
 
 TURNS = [("system", ""), ("user", "<|end|> \\<|x [INST] <\\\\| </s>"), ("assistant", "<s>ok<"), ("a<|b", "|>"), ("assistant", "é\n")]
