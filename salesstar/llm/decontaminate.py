@@ -1,16 +1,14 @@
 """Finding benchmark items inside documents, exact or slightly edited.
 
-Edit distance is searched for through Hamming distance.  A random walk reads
-a window word by word and, depending on the word and the step, either moves
-on or stays (the CGK embedding).  Two windows that differ by few edits fall
-back into step soon, so most steps read equal words.  Comparing the words read
-at a few random steps is then a locality-sensitive hash, and ``repetitions``
-walks reach the target recall.
-
-Windows are as long as the shortest item and start at every ``stride``-th word
-of a document, and at every word of an item, so each copy of an item meets
-several aligned windows.  Every hit is confirmed by the exact edit distance
-between the item and the best matching stretch of the document.
+Edits leave some runs of characters as they were.  For every item the longest
+run is chosen that survives the most edits allowed, at any places, with a
+probability of at least ``RECALL``.  All runs of this length in the item are
+looked up in every document, at every character, so the search depends neither
+on words nor on the script.
+
+A run found in both says where the rest of the item would be.  The edit
+distance of these stretches is first bounded from below for thousands at once,
+and then computed exactly for the few that are left.
 
 Items travel to the executors in blocks of bounded size; each block is one
 scan over all documents.
@@ -18,78 +16,69 @@ scan over all documents.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.llm.text import WHITE, mix, slices, utf8, word_hashes
+from salesstar.llm.text import slices
 
 MIN_WORDS = 6
-SAMPLES = 5
+LONGEST_RUN = 12
 BLOCK_BYTES = 16 << 20
 MAX_EDITS = 0.2
 RECALL = 0.98
+PAIRS = 1 << 20
+SLICE_BYTES = 4 << 20  # enough stretches at a time to compare them together
+BATCH, FEW = 4096, 100
+LETTERS = 128
+
+def plain(text: str | None) -> str:
+    """The text without differences of case, and with one blank for any white space."""
+    return " ".join((text or "").casefold().split())
 
 
-def repetitions(recall: float = RECALL, edited: float = 0.2) -> int:
-    """Walks needed so that a window with this share of unequal steps is hit with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - (1 - edited) ** SAMPLES)) + 2
+@lru_cache(maxsize=None)
+def _lost(size: int, run: int, edited: float) -> float:
+    """Probability that no ``run`` characters in a row stay whole, of ``size`` with this share edited."""
+    whole = (1 - edited) ** run
+    lost = [1.0] * run + [1 - whole]
+    for n in range(run + 1, size + 1):
+        lost.append(lost[n - 1] - lost[n - run - 1] * edited * whole)
+    return lost[size]
 
 
-@dataclass
-class Walk:
-    """One random walk: its step rules, and the steps whose words make the key."""
+@lru_cache(maxsize=None)
+def run_length(size: int, edits: int, recall: float = RECALL) -> int:
+    """Longest run that an item of ``size`` characters keeps after ``edits`` edits, with probability ``recall``.
 
-    steps: np.ndarray  # sorted, the sampled ones
-    rules: np.ndarray  # an odd factor per step; the top bit of factor * word says whether to move on
-    window: int  # words; behind them the walk reads a blank
+    However the edits fall, one of the parts between them has the length that
+    the search starts from.
+    """
+    run = min(LONGEST_RUN, max(1, size // (edits + 1)))
+    while run < min(LONGEST_RUN, size) and _lost(size, run + 1, edits / size) <= 1 - recall:
+        run += 1
+    return run
 
-    def keys(self, words: np.ndarray, starts: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the windows at ``starts``, and which windows they are.
 
-        ``known`` marks the first bits that keys can have after half of the
-        samples; windows with others stop there.
-        """
-        at, rows = starts.copy(), np.arange(len(starts))
-        key, end = np.zeros(len(starts), np.uint64), starts + self.window
-        taken = 0
-        for step in range(self.steps[-1] + 1):
-            if step < self.window:
-                word = words[at]
-            else:
-                word = np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            if step == self.steps[taken]:
-                key = mix((key ^ word) + np.uint64(step))
-                taken += 1
-                if taken == SAMPLES // 2 and known is not None:
-                    keep = np.flatnonzero(known[key >> np.uint64(65 - len(known).bit_length())])
-                    at, rows, key, end, word = at[keep], rows[keep], key[keep], end[keep], word[keep]
-                if taken == len(self.steps):
-                    break
-            at += (word * self.rules[step] >> np.uint64(63)).astype(np.int64)
-        return key, rows
-
-    def half(self) -> Walk:
-        return Walk(self.steps[: SAMPLES // 2], self.rules, self.window)
-
-
-def _walks(window: int) -> list[Walk]:
-    """Walks of twice as many steps as words, since half of the steps move on; samples are spread over them."""
-    random = np.random.default_rng(window)
-    parts = np.linspace(0, 2 * window, SAMPLES + 1).astype(int)
-    return [
-        Walk(
-            np.array([random.integers(a, b) for a, b in zip(parts[:-1], parts[1:])]),
-            random.integers(1, 2**63, 2 * window, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
-            window,
-        )
-        for _ in range(repetitions())
-    ]
+def _runs(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending ``lengths``, a hash of the run that begins at each character."""
+    hashed = codes
+    for length in range(1, lengths[-1] + 1):
+        if length > 1:
+            hashed = hashed[:-1] * np.uint32(0x01000193) + codes[length - 1 :]
+        if length in lengths:
+            mixed = (hashed ^ hashed >> np.uint32(15)) * np.uint32(0x9E3779B1)
+            yield length, mixed ^ mixed >> np.uint32(16)
+
+
+def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts as numbers, a line end behind each text, and where each text starts."""
+    first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return np.frombuffer("".join(f"{t}\n" for t in texts).encode("utf-32-le"), np.uint32), first
 
 
 def best_match(item: str, text: str) -> tuple[int, int]:
@@ -119,77 +108,123 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def fewest_edits(items: list[str], which: np.ndarray, codes: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
+    """A lower bound of ``best_match`` for many stretches of ``steps`` characters at once.
+
+    Stretch i begins at ``starts[i]`` in ``codes`` and is compared with item
+    ``which[i]``.  Only ``LETTERS`` characters are told apart.  Items fill
+    their row of 64-bit words from the top; the bits below match everything.
+    """
+    own, which = np.unique(which, return_inverse=True)
+    sizes = np.array([len(items[i]) for i in own])
+    words = -(-int(sizes.max()) // 64)
+    letters, first = _codes([items[i] for i in own])
+    row = np.repeat(np.arange(len(own)), sizes + 1)
+    bit = np.arange(len(letters)) - first[row] + 64 * words - sizes[row]
+    inside = bit < 64 * words
+    row, bit, letters = row[inside], bit[inside], letters[inside] % LETTERS
+    value = np.uint64(1) << (bit % 64).astype(np.uint64)
+    item_bits = np.zeros((words, len(own)), np.uint64)
+    np.bitwise_or.at(item_bits, (bit // 64, row), value)
+    masks = np.repeat(~item_bits, LETTERS, axis=1)
+    np.bitwise_or.at(masks, (bit // 64, row * LETTERS + letters), value)
+
+    up = [b[which] for b in item_bits]
+    down = [np.zeros(len(which), np.uint64) for _ in up]
+    edits = sizes[which]
+    best, base, one, last = edits.copy(), which * LETTERS, np.uint64(1), np.uint64(63)
+    for step in range(steps):
+        at = base + codes[np.minimum(starts + step, len(codes) - 1)] % LETTERS
+        carry = more = less = np.zeros(len(which), np.uint64)
+        for w in range(words):
+            equal, u, d = masks[w].take(at), up[w], down[w]
+            added = (equal & u) + u
+            total = added + carry
+            carry = ((added < u) | (total < added)).astype(np.uint64)
+            diagonal = (total ^ u) | equal | d
+            right_up, right_down = d | ~(diagonal | u), u & diagonal
+            shifted_up, shifted_down = right_up << one | more, right_down << one | less
+            more, less = right_up >> last, right_down >> last
+            up[w], down[w] = shifted_down | ~(diagonal | shifted_up), shifted_up & diagonal
+        edits = edits + more.astype(np.int64) - less.astype(np.int64)
+        np.minimum(best, edits, out=best)
+    return best
+
+
 class ItemIndex:
-    """Hashed windows of a block of items, ready to be looked up in documents."""
+    """Hashed runs of a block of items, ready to be looked up in documents."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        plain = [(i, " ".join(_words(t))) for i, t in items]
-        self.items = [(i, t) for i, t in plain if t.count(" ") + 1 >= MIN_WORDS]
-        self.max_edits = max_edits
-        if not self.items:
+        items = [(i, t) for i, t in ((i, plain(t)) for i, t in items) if t.count(" ") + 1 >= MIN_WORDS]
+        self.ids, self.items = [i for i, _ in items], [t for _, t in items]
+        self.sizes = np.array([len(t) for t in self.items], np.int64)
+        self.edits = (max_edits * self.sizes).astype(np.int64)
+        runs = np.array([run_length(int(n), int(e)) for n, e in zip(self.sizes, self.edits)], np.int64)
+        self.lengths = sorted(set(runs.tolist()))
+        self.tables = {}
+        if not items:
             return
-        words, first = word_hashes(*utf8(pa.array([t for _, t in self.items])))
-        shortest = int(np.diff(first).min())
-        self.window = max(MIN_WORDS - 1, 3 * shortest // 4)
-        self.stride = max(1, shortest - self.window + 1)
-        starts = np.concatenate([np.arange(a, b - self.window + 1) for a, b in zip(first[:-1], first[1:])])
-        owner = np.searchsorted(first, starts, side="right") - 1
-        self.tables = []
-        bits = len(starts).bit_length() + 6  # about one window in a hundred passes by chance
-        for walk in _walks(self.window):
-            key, _ = walk.keys(words, starts)
-            order = np.argsort(key, kind="stable")
+        codes, first = _codes(self.items)
+        owner = np.repeat(np.arange(len(items)), self.sizes + 1)
+        offset = np.arange(len(codes)) - first[owner]
+        for length, key in _runs(codes, self.lengths):
+            own, at = owner[: len(key)], offset[: len(key)]
+            rows = np.flatnonzero((runs[own] == length) & (at + length <= self.sizes[own]))
+            rows = rows[np.argsort(key[rows], kind="stable")]
+            bits = min(26, len(rows).bit_length() + 6)  # about one run in a hundred passes by chance
             known = np.zeros(1 << bits, bool)
-            known[walk.half().keys(words, starts)[0] >> np.uint64(64 - bits)] = True
-            self.tables.append((walk, key[order], owner[order], (starts - first[owner])[order], known))
+            known[key[rows] >> np.uint32(32 - bits)] = True
+            self.tables[length] = known, np.uint32(32 - bits), key[rows], own[rows], at[rows]
 
-    def find(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item id, edits) for each item that a text holds, fewest edits first found."""
-        if not self.items or not len(data):
-            return
-        words, first = word_hashes(data, bounds)
-        starts = np.concatenate(
-            [np.arange(a, b - self.window + 1, self.stride) for a, b in zip(first[:-1], first[1:])]
-        )
-        hits = set()
-        for walk, keys, owner, offset, known in self.tables:
-            key, rows = walk.keys(words, starts, known)
-            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            for row in np.flatnonzero(low < high):
-                at = int(starts[rows[row]])
-                hits |= {(int(owner[k]), at - int(offset[k])) for k in range(low[row], high[row])}
-        if not hits:
+    def _stretches(self, codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, text and begin (in the text) of the stretches that share a run with an item.
+
+        Begins that differ by no more than the edits allowed count as one.
+        """
+        found = [np.zeros(0, np.int64)]
+        for length, key in _runs(codes, self.lengths):
+            known, shift, keys, owner, offset = self.tables[length]
+            at = np.flatnonzero(known[key >> shift])
+            low, high = np.searchsorted(keys, key[at]), np.searchsorted(keys, key[at], side="right")
+            at, low, count = at[low < high], low[low < high], (high - low)[low < high]
+            done = np.cumsum(count)
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(done // PAIRS)) + 1):
+                n = count[part]
+                row = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                place, item = np.repeat(at[part], n), owner[row]
+                head = first[np.searchsorted(first, place, side="right") - 1]
+                begin = np.maximum(place - offset[row] - head, 0)
+                found.append(np.unique(item * len(codes) + head + begin // (self.edits[item] + 1)))
+        item, place = np.divmod(np.unique(np.concatenate(found)), len(codes))
+        text = np.searchsorted(first, place, side="right") - 1
+        return item, text, (place - first[text]) * (self.edits[item] + 1)
+
+    def find(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
+        """(text, item id, edits) for each item that a text holds."""
+        if not self.items or not texts:
             return
-        heads = _word_starts(data, bounds)
+        texts = [plain(t) for t in texts]
+        codes, first = _codes(texts)
+        item, text, begin = self._stretches(codes, first)
+        begin = np.maximum(begin - self.edits[item], 0)
+        steps = self.sizes[item] + 3 * self.edits[item]
+        order = np.argsort(steps, kind="stable")
+        words = -(-self.sizes[item[order]] // 64)
         found: dict[tuple[int, int], int] = {}
-        tried: dict[int, int] = {}
-        for item, begin in sorted(hits):
-            text = int(np.searchsorted(first, max(begin, 0) + self.window, side="left")) - 1
-            ident, wanted = self.items[item]
-            size = wanted.count(" ") + 1
-            if found.get((text, ident), 1) == 0 or abs(begin - tried.get(item, -(1 << 40))) <= 1:
-                continue  # known to be there word for word, or the same stretch again
-            tried[item] = begin
-            slack = 2 + size // 4
-            a, b = max(begin - slack, int(first[text])), min(begin + size + slack, int(first[text + 1]))
-            stretch = data[heads[a] : heads[b] if b < int(first[text + 1]) else bounds[text + 1]]
-            edits, _ = best_match(wanted, " ".join(_words(stretch.tobytes().decode(errors="replace"))))
-            if edits <= self.max_edits * len(wanted):
-                found[text, ident] = min(edits, found.get((text, ident), edits))
-        yield from ((text, ident, edits) for (text, ident), edits in sorted(found.items()))
-
-
-def _words(text: str) -> list[str]:
-    return [w.decode() for w in text.lower().encode().split()]
-
-
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    inside = ~WHITE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    heads = bounds[:-1][bounds[:-1] < len(data)]
-    begins[heads] = inside[heads]
-    return np.flatnonzero(begins)
+        for same in np.split(order, np.flatnonzero(np.diff(words)) + 1):
+            for part in np.split(same, range(BATCH, len(same), BATCH)):
+                if len(part) > FEW:
+                    least = fewest_edits(self.items, item[part], codes, first[text[part]] + begin[part], int(steps[part].max()))
+                    part = part[least <= self.edits[item[part]]]
+                for k in part.tolist():
+                    i, t, a = int(item[k]), int(text[k]), int(begin[k])
+                    if found.get((t, self.ids[i])) == 0:
+                        continue
+                    wanted = self.items[i]
+                    edits, _ = best_match(wanted, texts[t][a : a + int(steps[k])])
+                    if edits <= self.edits[i]:
+                        found[t, self.ids[i]] = min(edits, found.get((t, self.ids[i]), edits))
+        yield from ((t, ident, edits) for (t, ident), edits in sorted(found.items()))
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, max_edits: float) -> Iterator[ItemIndex]:
@@ -225,8 +260,8 @@ def benchmark_leaks(
     for index in _blocks(benchmark, item_id_col, item_text_col, max_edits):
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                rows = list(index.find(*utf8(batch.column(1))))
+            for batch in slices(batches, size=SLICE_BYTES):
+                rows = list(index.find(batch.column(1).to_pylist()))
                 text, item, edits = zip(*rows) if rows else ((), (), ())
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(text, pa.int64())), pa.array(item, pa.int64()), pa.array(edits, pa.int32())],
@@ -244,9 +279,9 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_
     for index in _blocks(benchmark, "item_id", "text", max_edits):
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, at):
+            for batch in slices(batches, at, SLICE_BYTES):
                 clean = np.ones(batch.num_rows, bool)
-                clean[[text for text, _, _ in index.find(*utf8(batch.column(at)))]] = False
+                clean[[text for text, _, _ in index.find(batch.column(at).to_pylist())]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

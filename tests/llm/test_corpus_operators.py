@@ -103,6 +103,30 @@ def test_leaks_are_found_exact_or_edited_and_clean_texts_stay(spark):
     assert decontaminate.benchmark_leaks(table, benchmark.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("rate", [0.05, 0.1, 0.15, 0.2])
+def test_items_are_found_at_every_edit_rate_up_to_the_limit(rate):
+    draw = random.Random(11)
+    items = [(i, text(draw, draw.randint(14, 50))) for i in range(200)]
+    texts = []
+    for _, item in items:
+        letters = list(item)
+        for at in sorted(draw.sample(range(len(item)), int(rate * len(item))), reverse=True):
+            letters[at : at + 1] = draw.choice(["", "z", letters[at] + "z"])  # delete, replace or insert
+        texts.append(f"{text(draw, 40)} {''.join(letters)} {text(draw, 40)}")
+    found = {(t, i) for t, i, _ in decontaminate.ItemIndex(items, 0.2).find(texts)}
+    assert len(found & {(i, i) for i, _ in items}) >= 0.97 * len(items)
+
+
+def test_many_stretches_at_once_are_never_judged_too_far():
+    draw = random.Random(12)
+    items = ["".join(draw.choices("abcd", k=n)) for n in (5, 63, 64, 65, 130, 200)]
+    stretches = ["".join(draw.choices("abcd", k=90)) + draw.choice(items)[:110].ljust(110, "a") for _ in range(60)]
+    codes = np.frombuffer("".join(stretches).encode("utf-32-le"), np.uint32)
+    which = np.arange(60) % len(items)
+    got = decontaminate.fewest_edits(items, which, codes, np.arange(60) * 200, 200)
+    assert got.tolist() == [decontaminate.best_match(items[i], s)[0] for i, s in zip(which, stretches)]
+
+
 @pytest.mark.parametrize("counts", [{1500: 5, 1400: 3, 2000: 4}, dict.fromkeys(range(100, 4000, 13), 3), {4096: 2, 1: 9}, {}])
 def test_plans_hold_every_piece_and_stay_near_the_bound(counts):
     plan, placed = packing.plan_fillings(dict(counts)), defaultdict(int)
