@@ -16,6 +16,7 @@ scan over all documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from salesstar.llm.text import slices
 
-MIN_WORDS = 6
+MIN_WORDS, MIN_BYTES = 6, 32
 LONGEST_RUN = 12
 BLOCK_BYTES = 16 << 20
 MAX_EDITS = 0.2
@@ -36,6 +37,10 @@ SLICE_BYTES = 4 << 20  # enough stretches at a time to compare them together
 BATCH, FEW = 4096, 100
 LETTERS = 128
 
+# Scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
 def plain(text: str | None) -> str:
     """The text without differences of case, and with one blank for any white space."""
     return " ".join((text or "").casefold().split())
@@ -151,14 +156,27 @@ def fewest_edits(items: list[str], which: np.ndarray, codes: np.ndarray, starts:
     return best
 
 
+def stands_alone(item: str, text: str) -> bool:
+    """Whether ``text`` holds ``item`` word for word, not as a part of longer words."""
+    at = text.find(item)
+    while at >= 0:
+        edges = (text[at - 1 : at], item[0]), (item[-1], text[at + len(item) : at + len(item) + 1])
+        if not any(a.isalnum() and b.isalnum() and not _UNSPACED.search(a + b) for a, b in edges):
+            return True
+        at = text.find(item, at + 1)
+    return False
+
+
 class ItemIndex:
     """Hashed runs of a block of items, ready to be looked up in documents."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        items = [(i, t) for i, t in ((i, plain(t)) for i, t in items) if t.count(" ") + 1 >= MIN_WORDS]
+        items = [(i, t) for i, t in ((i, plain(t)) for i, t in items) if t]
         self.ids, self.items = [i for i, _ in items], [t for _, t in items]
         self.sizes = np.array([len(t) for t in self.items], np.int64)
-        self.edits = (max_edits * self.sizes).astype(np.int64)
+        long = [t.count(" ") + 1 >= MIN_WORDS or len(t.encode()) >= MIN_BYTES for t in self.items]
+        self.edits = np.where(long, (max_edits * self.sizes).astype(np.int64), 0)
+        self.long = long
         runs = np.array([run_length(int(n), int(e)) for n, e in zip(self.sizes, self.edits)], np.int64)
         self.lengths = sorted(set(runs.tolist()))
         self.tables = {}
@@ -221,7 +239,10 @@ class ItemIndex:
                     if found.get((t, self.ids[i])) == 0:
                         continue
                     wanted = self.items[i]
-                    edits, _ = best_match(wanted, texts[t][a : a + int(steps[k])])
+                    if self.long[i]:
+                        edits, _ = best_match(wanted, texts[t][a : a + int(steps[k])])
+                    else:
+                        edits = int(not stands_alone(wanted, texts[t][max(0, a - 1) : a + len(wanted) + 1]))
                     if edits <= self.edits[i]:
                         found[t, self.ids[i]] = min(edits, found.get((t, self.ids[i]), edits))
         yield from ((t, ident, edits) for (t, ident), edits in sorted(found.items()))
@@ -251,8 +272,9 @@ def benchmark_leaks(
 
     An item is held when some stretch of the text is at most ``max_edits``
     edits per item character away from it, ignoring case and the kind of white
-    space.  Items of fewer than ``MIN_WORDS`` words are no evidence and are not
-    searched for; null texts hold nothing; empty tables give no rows.
+    space.  Items below both ``MIN_WORDS`` and ``MIN_BYTES`` are too short to tell
+    an edit from another text: they are held only word for word.  Null texts
+    hold nothing; empty tables give no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))

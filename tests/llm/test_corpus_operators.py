@@ -127,6 +127,19 @@ def test_many_stretches_at_once_are_never_judged_too_far():
     assert got.tolist() == [decontaminate.best_match(items[i], s)[0] for i, s in zip(which, stretches)]
 
 
+def test_short_items_and_other_scripts_are_found():
+    items = {
+        1: "Who is Ada?",
+        2: "水的沸点是多少摄氏度在海平面上",
+        3: "Какая столица самой большой страны мира сегодня",
+        4: "水是什么",
+        5: "one",
+    }
+    texts = ["Q: who  is\nADA? A", "问题水的沸点是多少摄氏度在海平面下吗", items[3].upper(), "请问水是什么呢", "someone phoned", "who is Adam", None]
+    found = {(t, i) for t, i, _ in decontaminate.ItemIndex(list(items.items()), 0.2).find(texts)}
+    assert found == {(0, 1), (1, 2), (2, 3), (3, 4)}
+
+
 @pytest.mark.parametrize("counts", [{1500: 5, 1400: 3, 2000: 4}, dict.fromkeys(range(100, 4000, 13), 3), {4096: 2, 1: 9}, {}])
 def test_plans_hold_every_piece_and_stay_near_the_bound(counts):
     plan, placed = packing.plan_fillings(dict(counts)), defaultdict(int)
