@@ -29,8 +29,10 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}+={0,2}")
-_WRAPPED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]*PRIVATE KEY-----")
+_CASED_HEX = re.compile(r"[0-9A-F]{16,}+"), re.compile(r"[0-9A-Fa-f]{16,}+")
+# Inside strings of JSON or source code, line breaks are written as \n and slashes may be as \/.
+_ENCODED = re.compile(r"(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{40,}+={0,2})")
+_WRAPPED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END [A-Z ]*PRIVATE KEY-----")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 # DER tags, and the name an OpenSSH key file starts with.
@@ -82,6 +84,10 @@ def is_private_key(data: bytes) -> bool:
     return numbers or wrapped or curve
 
 
+def _is_hex_key(text: str) -> bool:
+    return len(text) % 2 == 0 and text.startswith("30") and is_private_key(bytes.fromhex(text))
+
+
 def is_signed_token(token: str) -> bool:
     """Whether the first part decodes to a header that names an algorithm."""
     try:
@@ -100,15 +106,17 @@ def find_secrets(text: str) -> list[Span]:
         found += [("access", *m.span(), 0.9) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     for m in _HEX.finditer(text):
         found.append(("hex", *m.span(), 0.6))
-        if len(m[0]) % 2 == 0 and m[0].startswith("30") and is_private_key(bytes.fromhex(m[0])):
+        if _is_hex_key(m[0]):
             found.append(("private_key", *m.span(), 1.0))
+    cased = {m.span() for rule in _CASED_HEX for m in rule.finditer(text) if not m[0].islower() and _is_hex_key(m[0])}
+    found += [("private_key", *span, 1.0) for span in cased if ("private_key", *span, 1.0) not in found]
     if "-----BEGIN" in text:
         for m in _WRAPPED.finditer(text):
-            if is_private_key(_decode(re.sub(r"\s+", "", m[1]))):
+            if is_private_key(_decode(re.sub(r"\s+|\\+[nrt]|\\+", "", m[1]))):
                 found.append(("private_key", *m.span(), 1.0))
     for m in _ENCODED.finditer(text):
-        if m[0].startswith(("M", "b3BlbnNzaC1rZXktdjE")) and is_private_key(_decode(m[0])):
-            found.append(("private_key", *m.span(), 1.0))
+        if m[1].startswith(("M", "b3BlbnNzaC1rZXktdjE")) and is_private_key(_decode(m[1])):
+            found.append(("private_key", *m.span(1), 1.0))
     if "eyJ" in text:
         found += [("signed_token", *m.span(), 1.0) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -90,6 +90,18 @@ def test_encoded_secrets_are_decoded_before_they_are_reported():
     assert kinds("API_KEY = 'abcdefghijkl' ſecret=abcdefghijkl AKIA0123456789ABCD") == {"assign", "access"}
 
 
+def test_private_keys_are_found_in_strings_and_in_any_hex():
+    key = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2a\x03")), der(4, b"\x07\xff" * 300))  # made up, in the form of a key
+    lines = base64.encodebytes(key).decode()
+    pem = f"-----BEGIN PRIVATE KEY-----\n{lines}-----END PRIVATE KEY-----\n"
+    stored = json.dumps({"private_key": pem})
+    for text in (stored, json.dumps(stored), stored.replace("/", "\\/"), json.dumps(pem.replace("\n", "\r\n"))):
+        assert lines[:40] not in secret_scan.mask(text) and "PRIVATE KEY" not in secret_scan.mask(text)
+    assert secret_scan.mask("\\n" + base64.b64encode(key).decode()) == "\\n[secret]"
+    assert secret_scan.mask(f"0x{key.hex().upper()} end") == "0x[secret] end"
+    assert [s[0] for s in secret_scan.find_secrets(key.hex())] == ["hex", "private_key"]
+
+
 @pytest.mark.parametrize("find", [pii.personal_data, secret_scan.secrets])
 def test_span_finders_on_odd_rows(spark, find):
     rows = find(docs(spark, ODD)).collect()
