@@ -27,6 +27,17 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number in each country.
+_ACCOUNT_SIZE = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _NATIONAL = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile("[0-9]")
 
@@ -64,6 +75,21 @@ def _emails(text: str):
         floor = m.end() if start < m.start() else floor
 
 
+def _accounts(text: str):
+    """Account numbers; capitals that follow one may look like its next groups, so it is also tried at its country's length."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        places = [i for i in range(*m.span()) if text[i] != " "]
+        size = _ACCOUNT_SIZE.get(m[0][:2], len(places))
+        at = m.start() + 4
+        for n in (size, len(places)):
+            end = places[n - 1] + 1 if n <= len(places) else 0
+            if end and not text[end : end + 1].isalnum() and mod97(text[m.start() : end].replace(" ", "")):
+                yield m.start(), end
+                at = end
+                break
+
+
 def _proposed(text: str):
     """(kind, start, end) of every match that passes its check, kind by kind, in text order."""
     if "@" in text:
@@ -83,9 +109,8 @@ def _proposed(text: str):
         for m in _PHONE.finditer(text):
             if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _NATIONAL.finditer(text):
         yield "national_id", *m.span()
 

@@ -72,6 +72,18 @@ def test_account_and_national_numbers_need_their_checks():
     assert not pii.find_personal_data("part 219-09-9999")
 
 
+def test_accounts_are_found_before_words_in_capitals_and_other_accounts():
+    spain, sweden = "ES91 2100 0418 4502 0005 1332", "SE45 5000 0000 0583 9825 7466"  # the published examples
+    for text, accounts in [
+        (f"{spain} BIC: X", [spain]),
+        (f"{spain} SWIFT CODE", [spain]),
+        (f"{spain.replace(' ', '')} EUR", [spain.replace(" ", "")]),
+        (f"{spain} {sweden} BIC", [spain, sweden]),
+        (f"AB12 3456 7890 {sweden}", [sweden]),
+    ]:
+        assert [text[a:b] for kind, a, b, _ in pii.find_personal_data(text) if kind == "iban"] == accounts
+
+
 def der(tag: int, *parts: bytes) -> bytes:
     body = b"".join(parts)
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
