@@ -8,6 +8,8 @@ enumerates the undominated ways to fill the room beside it, and repeats the
 chosen filling as often as the counts allow.  Its first descent takes the
 best fit at every step and is the first incumbent; a later one is cut off
 when the room it has wasted rules out fewer sequences than the incumbent.
+While the incumbent is above the lower bound, a branch-and-bound search goes
+back to earlier fillings and tries the others, for a bounded number of steps.
 The pieces then look up their places in the resulting plan in parallel.
 """
 
@@ -33,6 +35,8 @@ CAPACITY = 4096
 END_ID = 1
 CACHED_WORDS = 300_000
 RANK_ROWS = 100_000
+BRANCHES, TRIES = 16, 500
+SEARCH_STEPS = 2_000_000
 
 
 # Texts of printable ASCII and Latin-1 letters are lower-cased and split here, by the
@@ -186,10 +190,82 @@ def plan_fillings(counts: dict[int, int], capacity: int = CAPACITY, efforts: tup
         if found is not None and (not best or sum(f.times for f in found) < fewest):
             best, fewest = found, sum(f.times for f in found)
         if fewest * capacity - total < capacity:
+            return best
+    steps = SEARCH_STEPS
+    while best and fewest * capacity - total >= capacity:
+        found, steps = _backtrack(dict(counts), capacity, (fewest - 1) * capacity - total, steps)
+        if found is None:
             break
+        best, fewest = found, sum(f.times for f in found)
     return best
 
 
+def _completions(left: dict[int, int], capacity: int, spare: int) -> tuple[list[Filling], int]:
+    """Fillings around the largest length left that waste at most ``spare``, least waste first, and the steps taken.
+
+    Each is repeated as often as the counts and ``spare`` allow.  Fillings with
+    room for one more piece that they skipped are dominated and left out.
+    """
+    lengths = sorted(left, reverse=True)
+    reach = [0]  # tokens in all pieces of the shorter lengths
+    for length in reversed(lengths):
+        reach.append(reach[-1] + length * left[length])
+    reach.reverse()
+    found, steps = [], 0
+    # room left, next length to try, parts so far, shortest length of which a piece was skipped
+    stack = [(capacity - lengths[0] * n, 1, ((lengths[0], n),), lengths[0] if n < left[lengths[0]] else capacity + 1)
+             for n in range(1, min(left[lengths[0]], capacity // lengths[0]) + 1)]
+    while stack and steps < TRIES:
+        steps += 1
+        room, at, parts, skipped = stack.pop()
+        while at < len(lengths) and lengths[at] > room:
+            at += 1
+        if room - reach[at] > spare:
+            continue
+        if at == len(lengths):
+            if room < skipped:
+                times = min(left[length] // n for length, n in parts)
+                found.append(Filling(min(times, spare // room) if room else times, parts))
+            continue
+        length = lengths[at]
+        most = min(left[length], room // length)
+        for n in range(most + 1):
+            rest = room - n * length
+            least = length if n < left[length] else skipped
+            stack.append((rest, at + 1, (*parts, (length, n)) if n else parts, min(skipped, least)))
+    found.sort(key=lambda f: f.waste(capacity))
+    return found[:BRANCHES], steps + len(lengths)
+
+
+def _backtrack(left: dict[int, int], capacity: int, spare: int, steps: int) -> tuple[list[Filling] | None, int]:
+    """A plan that wastes at most ``spare``, if one is found within ``steps``, and the steps that remain."""
+    plan: list[Filling] = []
+    fillings, taken = _completions(left, capacity, spare)
+    options = [iter(fillings)]
+    while options and steps > 0:
+        filling = next(options[-1], None)
+        if filling is None:
+            options.pop()
+            if plan:
+                last = plan.pop()
+                spare += last.times * last.waste(capacity)
+                for length, n in last.parts:
+                    left[length] = left.get(length, 0) + n * last.times
+            continue
+        plan.append(filling)
+        spare -= filling.times * filling.waste(capacity)
+        for length, n in filling.parts:
+            left[length] -= n * filling.times
+            if not left[length]:
+                del left[length]
+        if not left:
+            return plan, steps
+        fillings, taken = _completions(left, capacity, spare)
+        steps -= taken
+        options.append(iter(fillings))
+    return None, steps
+
+
 def _descend(left: dict[int, int], capacity: int, effort: int, spare: int | None) -> list[Filling] | None:
     """Fill sequences around the largest length left until nothing is; None if it wastes more than ``spare``."""
     lengths = sorted(left)

@@ -152,6 +152,17 @@ def test_plans_hold_every_piece_and_stay_near_the_bound(counts):
     assert sum(f.times for f in plan) <= 1.1 * bound + 1
 
 
+@pytest.mark.parametrize("copies", [1, 7, 5000])
+def test_plans_go_back_on_fillings_that_fit_best_but_cost_a_sequence(copies):
+    counts = {n: k * copies for n, k in {2045: 1, 1636: 1, 818: 1, 409: 1, 1227: 6}.items()}
+    plan, placed = packing.plan_fillings(dict(counts)), defaultdict(int)
+    for filling in plan:
+        assert filling.times > 0 and filling.waste(packing.CAPACITY) >= 0
+        for length, n in filling.parts:
+            placed[length] += n * filling.times
+    assert dict(placed) == counts and sum(f.times for f in plan) <= 3 * copies
+
+
 def test_packed_pieces_are_gapless_and_hold_the_tokenizers_ids(spark):
     draw = random.Random(6)
     texts = [text(draw, n) for n in (1, 5, 300, 900, 900, 9000)] + [None, "", "İ ΣΑΣ <|endoftext|>x don't 12é\x85z"]
