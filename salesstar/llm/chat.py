@@ -57,7 +57,12 @@ def _single(*pairs: tuple[str, str]) -> Callable[[], Column]:
 
 def _instruction() -> Column:
     task = F.concat_ws("\n\n", F.col("instruction"), F.when(F.col("input") != "", F.col("input")))
-    return F.array(turn(F.lit("user"), task), turn(F.lit("assistant"), F.col("output")))
+    return F.concat(F.array(turn(F.lit("user"), task)), _single(("assistant", "output"))())
+
+
+def _led(turns: Callable[[], Column]) -> Callable[[], Column]:
+    """The turns behind one for the ``system`` field, if that is filled."""
+    return lambda: F.concat(_single(("system", "system"))(), turns())
 
 
 @dataclass(frozen=True)
@@ -77,10 +82,10 @@ class Mapping:
 
 
 MAPPINGS = (
-    Mapping("messages", ("messages",), ("messages",), ("messages.role", "messages.content"), _messages),
-    Mapping("dialogue", ("dialogue",), ("dialogue",), ("dialogue.from", "dialogue.value"), _dialogue),
-    Mapping("instruction", ("instruction", "input", "output"), ("instruction", "output"), ("input",), _instruction),
-    Mapping("prompt", ("system", "prompt", "response"), ("prompt", "response"), ("system",), _single(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
+    Mapping("messages", ("system", "messages"), ("messages",), ("messages.role", "messages.content", "system"), _led(_messages)),
+    Mapping("dialogue", ("system", "dialogue"), ("dialogue",), ("dialogue.from", "dialogue.value", "system"), _led(_dialogue)),
+    Mapping("instruction", ("system", "instruction", "input", "output"), ("instruction",), ("input", "output", "system"), _led(_instruction)),
+    Mapping("prompt", ("system", "prompt", "response"), ("prompt",), ("response", "system"), _led(_single(("user", "prompt"), ("assistant", "response")))),
 )
 
 
@@ -117,7 +122,7 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<role:string,text:string>>")
     kept = [c for c in records.columns if c not in known]
     missing = [c for m in MAPPINGS for c in m.fields if c not in records.columns]
-    records = records.withColumns({c: F.lit(None).cast("string") for c in missing if c in ("input", "system")})
+    records = records.withColumns({c: F.lit(None).cast("string") for c in missing if c in ("input", "output", "response", "system")})
     return records.select(*kept, layout.alias("layout"), F.coalesce(turns, none).alias("turns"))
 
 

@@ -229,3 +229,19 @@ def test_layouts_are_told_by_the_fields_they_fill(spark):
         5: ("prompt", [("system", "s"), *pair]),
         6: (None, []),
     }
+
+
+def test_a_system_field_leads_every_layout_and_answers_may_be_missing(spark):
+    schema = (
+        "id int, system string, messages array<struct<role:string,content:string>>, "
+        "dialogue array<struct<from:string,value:string>>, instruction string, output string, prompt string"
+    )
+    rows = [
+        (1, "s", [("user", "q")], None, None, None, None),
+        (2, "s", None, [("human", "q")], None, None, None),
+        (3, "s", None, None, "q", None, None),
+        (4, "s", None, None, None, None, "q"),
+        (5, None, None, None, None, None, "q"),
+    ]
+    got = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {i: [("system", "s"), ("user", "q")] for i in range(1, 5)} | {5: [("user", "q")]}
