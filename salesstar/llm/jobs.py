@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.llm import decontaminate, language, neardup, packing, pii, quality, secret_scan, toxicity
+from salesstar.llm import alignment, bpe, decontaminate, language, neardup, packing, pii, quality, search, secret_scan, toxicity
 from salesstar.llm.spans import span_digest
+from salesstar.session import run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +81,30 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate group and whether it is the one to keep."""
     return neardup.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as a count and hashes."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    coded = bpe.with_decoded_text(bpe.with_token_ids(docs, default_tokenizer()), default_tokenizer())
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common the linked ids are."""
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_FILE, PIECE_FILE))
+    made = alignment.aligned_tokens(table(spark, folder, "documents"), a, b)
+    spelled = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    path = run_dir(spark, "aligned")
+    made.select(F.monotonically_increasing_id().alias("row"), "*", spelled).drop("groups").write.parquet(path)
+    return alignment.with_link_counts(spark.read.parquet(path), "row").drop("row")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
