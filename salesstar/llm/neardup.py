@@ -13,11 +13,14 @@ is at least ``threshold``; a group is a connected component of links.
    classes from different groups is compared, in blocks of bounded size.
 3. Comparing means reading the signatures in batches.  After each batch a
    pair is dropped when the posterior probability that its similarity reaches
-   the threshold falls below ``miss``.
-4. The survivors are confirmed on their full sets, recomputed from the texts.
+   the threshold falls below ``miss``.  A block returns each class that has a
+   surviving partner once, with the smallest id it hangs together with.
+4. Classes that hang together form a cluster.  They are confirmed on their
+   full sets, recomputed from the texts, again in blocks of bounded size.  A
+   block returns only links that join two groups: fewer than it has classes.
 
 No step emits the pairs inside a bucket, and nothing is capped: a large
-bucket becomes more blocks.
+bucket or cluster becomes more blocks.
 """
 
 from __future__ import annotations
@@ -168,24 +171,40 @@ def _prune_pairs(least: tuple[int, ...]):
     return run
 
 
+def _smallest_reachable(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``label``, one place per member, lowered until both ends of every pair have the same."""
+    while True:
+        low = np.minimum(label[left], label[right])
+        lower = label.copy()
+        np.minimum.at(lower, left, low)
+        np.minimum.at(lower, right, low)
+        lower = lower[lower]
+        if np.array_equal(lower, label):
+            return label
+        label = lower
+
+
 def _prune_block(least: tuple[int, ...]):
-    """Candidate pairs of one block: different groups, a shared bucket, alive after all batches."""
+    """Classes of one block with a partner from another group that is alive after all batches.
+
+    Each is returned as b, with the first class it hangs together with as a.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         ids, group, side = (table.column(c).to_numpy() for c in ("id", "component", "side"))
         signature = _signatures(table.column("signature").combine_chunks())
         rows, columns = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
-        found = []
+        label = np.arange(len(ids))
         for part in np.array_split(rows, max(1, len(rows) * len(columns) // 500_000)):
             left, right = np.nonzero(group[part][:, None] != group[columns][None, :])
             left, right = part[left], columns[right]
             if (side == 0).any():  # one chunk against itself: each pair once
-                once = ids[left] < ids[right]
+                once = left < right
                 left, right = left[once], right[once]
             alive = _alike(signature, signature, left, right, least)
-            found.append((ids[left[alive]], ids[right[alive]]))
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-        return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
+            label = _smallest_reachable(label, left[alive], right[alive])
+        found = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": ids[label[found]].astype(np.int64), "b": ids[found].astype(np.int64)})
 
     return run
 
@@ -255,6 +274,61 @@ def confirm_links(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, percent:
     return visits.join(sets, "doc_id").groupBy("a", "part").applyInArrow(check, "a long, b long")
 
 
+def _joining_links(percent: int):
+    """Links on the full sets of one block that join classes of different groups, at most one for each join."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, group, side = (table.column(c).to_numpy() for c in ("id", "component", "side"))
+        sets = [np.frombuffer(v.as_py(), np.uint64) for v in table.column("shingles")]
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        rows, columns = np.flatnonzero((side != 2) & (sizes > 0)), np.flatnonzero((side != 1) & (sizes > 0))
+        held = np.concatenate([codes[starts[c] : starts[c] + sizes[c]] for c in columns]) if len(columns) else codes[:0]
+        heads = np.cumsum(sizes[columns]) - sizes[columns]
+        present = np.zeros(len(codes) + 1, np.uint8)
+        group = group.copy()
+        links = []
+        for row in rows:
+            if (group[columns] == group[row]).all():
+                continue
+            own = codes[starts[row] : starts[row] + sizes[row]]
+            present[own] = 1
+            both = np.add.reduceat(present[held], heads, dtype=np.int64)
+            present[own] = 0
+            alike = columns[100 * both >= percent * (sizes[row] + sizes[columns] - both)]
+            for other in alike:
+                if group[other] != group[row]:
+                    links.append((ids[row], ids[other]))
+                    group[group == group[other]] = group[row]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _links_in_clusters(texts: DataFrame, near: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Exact links (a, b) between the ``groups`` that the classes in ``near`` belong to.
+
+    Classes that hang together by the pairs (a, b) of ``near`` are a cluster.
+    A large one is cut into chunks by the size of its sets, and each pair of
+    chunks is one block.
+    """
+    clusters = connected_components(near).withColumnRenamed("component", "cluster")
+    sizes = sizes.groupBy("doc_id").agg(F.sum("n_shingles").alias("size")).withColumnRenamed("doc_id", "id")
+    members = (
+        clusters.join(groups, "id", "left")
+        .join(sizes, "id")
+        .select("id", "cluster", F.coalesce("component", "id").alias("component"), "size")
+        .checkpoint()
+    )
+    chunks = F.ceil(F.greatest(F.sum("size") / GROUP_SHINGLES, F.count(F.lit(1)) / BLOCK_CLASSES)).cast("int")
+    dealt = _in_blocks(members.join(members.groupBy("cluster").agg(chunks.alias("chunks")), "cluster"), "cluster").checkpoint()
+    ids = members.select("id").distinct().checkpoint()
+    sets = _only(texts, ids, "doc_id").mapInArrow(_text_sets, "doc_id long, shingles binary").withColumnRenamed("doc_id", "id")
+    return dealt.join(sets, "id").groupBy("cluster", "row", "column").applyInArrow(_joining_links(percent), "a long, b long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, miss: float = 1e-4
 ) -> DataFrame:
@@ -292,9 +366,8 @@ def near_duplicate_groups(
     grouped = buckets.join(groups, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component")
     ).checkpoint()
-    rest = _across_groups(grouped, named, least).distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(confirm_links(texts, rest, sizes, percent)).unionByName(copies)
+    near = _across_groups(grouped, named, least).distinct().checkpoint()
+    links = links.unionByName(_links_in_clusters(texts, near, groups, sizes, percent)).unionByName(copies)
     groups = connected_components(links)
     component = F.coalesce("component", "doc_id")
     return (
@@ -326,8 +399,25 @@ def classes_of(named: DataFrame) -> DataFrame:
     return named.groupBy("digest").agg(F.min("doc_id").alias("id"))
 
 
+def _in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """Each member once for every block it belongs to: its chunk of the ``chunks`` of ``key`` meets all chunks.
+
+    ``side`` is 1 for the chunk of the block's row, 2 for that of its column, and 0 where both are the same.
+    """
+    chunk = F.pmod(F.xxhash64("id", key), F.col("chunks")).cast("int")
+    members = members.withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    return members.select(
+        "id",
+        "component",
+        key,
+        F.least("chunk", "other").alias("row"),
+        F.greatest("chunk", "other").alias("column"),
+        F.when(F.col("chunk") == F.col("other"), 0).when(F.col("chunk") < F.col("other"), 1).otherwise(2).alias("side"),
+    )
+
+
 def _across_groups(grouped: DataFrame, named: DataFrame, least: tuple[int, ...]) -> DataFrame:
-    """Surviving pairs of classes that share a bucket but not a group.
+    """Classes with surviving partners that share their bucket but not their group, as pairs (a, b) that hold them together.
 
     A bucket with many classes is cut into chunks, and each pair of chunks is
     one block, so no task holds more than two chunks.
@@ -338,17 +428,7 @@ def _across_groups(grouped: DataFrame, named: DataFrame, least: tuple[int, ...])
         .filter("low != high")
         .select("bucket", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("chunks"))
     )
-    members = grouped.join(mixed, "bucket").withColumn(
-        "chunk", F.pmod(F.xxhash64("id", "bucket"), F.col("chunks")).cast("int")
-    )
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "id",
-        "component",
-        "bucket",
-        F.least("chunk", "other").alias("row"),
-        F.greatest("chunk", "other").alias("column"),
-        F.when(F.col("chunk") == F.col("other"), 0).when(F.col("chunk") < F.col("other"), 1).otherwise(2).alias("side"),
-    )
+    members = _in_blocks(grouped.join(mixed, "bucket"), "bucket")
     members = members.checkpoint()
     ids = members.select("id").distinct().checkpoint()
     known = _only(named.select("doc_id", "signature"), ids, "doc_id").dropDuplicates(["doc_id"])

@@ -64,6 +64,34 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     }
 
 
+def test_a_large_group_of_near_copies_keeps_its_links_without_listing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "GROUP_SHINGLES", 200_000)  # several chunks in the cluster
+    draw = random.Random(9)
+    base = text(draw, 200).split()
+    rows = []
+    for i in range(3000):  # most pairs differ in a few changes more than the limit allows
+        words = list(base)
+        for at in draw.sample(range(0, 200, 5), 4):
+            words[at] = f"new{draw.randrange(5)}"
+        rows.append((i, " ".join(words)))
+    sets = word_sets(rows)
+    number = {s: n for n, s in enumerate(sorted(set().union(*sets.values())))}
+    held = np.zeros((len(rows), len(number)), np.float32)
+    for i, own in sets.items():
+        held[i, [number[s] for s in own]] = 1
+    both, size = held @ held.T, held.sum(1)
+    linked = 100 * both >= 85 * (size[:, None] + size[None, :] - both)
+    label = np.arange(len(rows))
+    while True:
+        lower = np.where(linked, label[None, :], len(rows)).min(1)
+        if (lower == label).all():
+            break
+        label = lower
+    assert 10 < len(set(label.tolist())) < 2900
+    got = neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label.tolist()))
+
+
 def test_one_document_of_each_group_stays_even_if_ids_repeat(spark):
     same = text(random.Random(1), 30)
     table = spark.createDataFrame([(1, same), (1, same), (2, same), (None, same), (3, None)], "doc_id long, text string")
