@@ -51,9 +51,11 @@ class ByteLevelSide:
         self.whole.encode_special_tokens = True
         self.fast = tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [
-            self.whole.encode(" " + t, add_special_tokens=False).ids if _LONG_BLANK.search(t) else self.fast.encode_ordinary(" " + t)
+            np.array(self.whole.encode(" " + t, add_special_tokens=False).ids, np.int64)
+            if _LONG_BLANK.search(t)
+            else self.fast.encode_to_numpy(" " + t).astype(np.int64)
             for t in texts
         ]
 
@@ -68,8 +70,8 @@ class PieceSide:
             piece = self.model.id_to_piece(i)
             self.tokens[i] = bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
 
 
 @lru_cache(maxsize=1)
@@ -77,10 +79,10 @@ def _sides(a_path: str, b_path: str) -> tuple[ByteLevelSide, PieceSide]:
     return ByteLevelSide(a_path), PieceSide(b_path)
 
 
-def _flat(ids: list[list[int]], sizes: np.ndarray) -> pd.DataFrame:
+def _flat(ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
     """One row per token: its document in the batch, id, start and end; offsets run on over all documents."""
     counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    token = np.fromiter((i for row in ids for i in row), np.int64, counts.sum())
+    token = np.concatenate(ids)
     end = np.cumsum(sizes[token])
     return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), counts), "id": token, "start": end - sizes[token], "end": end})
 
@@ -138,7 +140,7 @@ def aligned_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc
             for i, text in enumerate(texts):
                 spaced = b" " + text.encode()
                 if not text or any(b"".join(s.tokens[c[i]].tolist()) != spaced for s, c in zip(sides, coded)):
-                    coded[0][i] = coded[1][i] = []
+                    coded[0][i] = coded[1][i] = np.zeros(0, np.int64)
             a, b = (_flat(c, n) for c, n in zip(coded, sizes))
             shared = np.intersect1d(a["end"], b["end"], assume_unique=True)
             left, right = overlaps(a, b)
