@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
 from salesstar.operators import analytics, approx, audit, constraints, identity, mining, models, sales
 from salesstar.operators.keys import assign_ids
-from salesstar.plans import generate, loads
+from salesstar.plans import clients, generate, loads
 from salesstar.plans.warehouse import DROP_ORDER, Warehouse
 from salesstar.session import shared_dir
 from salesstar.sources import csv as csv_file
@@ -308,12 +308,42 @@ def archive_old_facts(spark: SparkSession, folder: str, keep_from: dt.date | str
     return loads.archive_old_facts(wh, keep_from)
 
 
+def _store(wh: Warehouse, src: Sources, tables: tuple[str, ...]) -> None:
+    """Store source tables with each key once."""
+    for table in tables:
+        wh.replace(table, src[table].dropDuplicates(list(PRIMARY_KEYS[table])))
+
+
+def forget_clients(spark: SparkSession, folder: str, client_ids: DataFrame | None = None) -> DataFrame:
+    """Erase clients (default: every id divisible by 50) from a filled warehouse and its archive; rows erased and left."""
+    src = Sources(spark, folder)
+    wh = new_warehouse(spark)
+    _store(wh, src, ("client", "invoice", "invoice_line"))
+    loads.backfill_range(wh, src, FIRST_DAY, LAST_DAY, BACKFILL_AS_OF)
+    loads.archive_old_facts(wh, dt.date(2026, 1, 1))
+    if client_ids is None:
+        client_ids = src["client"].filter(F.col("id") % 50 == 0).select("id")
+    erased = clients.forget_clients(wh, client_ids)
+    archive = F.col("table_name") == "archive_fact_visit"
+    return erased.withColumn("table_name", F.when(archive, "fact_visit_archive").otherwise(F.col("table_name")))
+
+
+def merge_duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge clients registered more than once in a filled warehouse; the visits of the kept clients."""
+    src = Sources(spark, folder)
+    wh = new_warehouse(spark)
+    _store(wh, src, ("client", "invoice", "invoice_line"))
+    loads.backfill_range(wh, src, FIRST_DAY, LAST_DAY, BACKFILL_AS_OF)
+    kept = clients.merge_duplicate_clients(wh)
+    visits = wh.table("fact_visit").join(kept, "client_id", "left_semi")
+    return visits.select("client_id", "date_id", "days_since_last_purchase")
+
+
 def drop_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a warehouse, then drop its tables, children first; returns the order and the rows each held."""
     src = Sources(spark, folder)
     wh = new_warehouse(spark)
-    for table in OPERATIONAL_TABLES:
-        wh.replace(table, src[table].dropDuplicates(list(PRIMARY_KEYS[table])))
+    _store(wh, src, OPERATIONAL_TABLES)
     loads.backfill_range(wh, src, FIRST_DAY, LAST_DAY, BACKFILL_AS_OF)
     rows = {table: wh.table(table).count() for table in DROP_ORDER}
     wh.drop()
@@ -372,9 +402,9 @@ def csv_export_visits(spark: SparkSession, folder: str) -> DataFrame:
     return csv_file.csv_import(spark, path)
 
 
-def csv_import_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the visit export back with its declared schema (malformed rows fail the read)."""
-    return csv_export_visits(spark, folder)
+def csv_import_visits(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Read a visit export with its declared schema (malformed rows fail the read); without ``path`` one is written first."""
+    return csv_file.csv_import(spark, path) if path else csv_export_visits(spark, folder)
 
 
 # --------------------------------------------------------------- reports
@@ -617,16 +647,26 @@ def stream_daily_refresh(spark: SparkSession, folder: str, as_of: dt.date | str
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Declare the warehouse and load the six sources into it; returns the tables and their row counts."""
-    src = Sources(spark, folder)
+    """Declare the thirteen tables of a warehouse, empty, and list their columns.
+
+    One row per column: its place and declared type, the rows the table holds
+    (0), and whether the folder's extract has the column with that type (null
+    for tables that are not extracts).
+    """
     wh = new_warehouse(spark)
-    for table in OPERATIONAL_TABLES:
-        wh.replace(table, src[table])
-    parts = [wh.table(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in wh.tables()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = []
+    for table in sorted(DROP_ORDER):
+        declared = wh.table(table)
+        found = None
+        if table in OPERATIONAL_TABLES:
+            found = {f.name: f.dataType for f in spark.read.parquet(source_path(folder, table)).schema}
+        size = declared.count()
+        for place, f in enumerate(declared.schema, 1):
+            same = None if found is None else found.get(f.name) == f.dataType
+            rows.append((table, place, f.name, f.dataType.simpleString(), size, same))
+    return spark.createDataFrame(
+        rows, "table_name string, place int, column_name string, data_type string, row_count bigint, in_extract boolean"
+    )
 
 
 # ------------------------------------------------------------ reference SQL

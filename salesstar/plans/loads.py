@@ -25,7 +25,7 @@ from salesstar.functions.expressions import (
 )
 from salesstar.operators import constraints, sales
 from salesstar.operators.keys import assign_ids, max_id
-from salesstar.operators.merge import insert_if_absent, keep_ids, upsert
+from salesstar.operators.merge import insert_if_absent, upsert
 from salesstar.plans.warehouse import Warehouse
 from salesstar.sources.schemas import PRIMARY_KEYS
 from salesstar.sources.tables import Sources
@@ -134,14 +134,24 @@ def fact_daily_sales_replace(
 
     Days that end without lines end with no rows.  Rows are computed,
     staged and checked before any day is replaced; a (date, product) that
-    was already loaded keeps its id.
+    was already loaded keeps its id and its branch.
     """
-    daily = sales.daily_product_sales(src["invoice_line"], invoices, src["product"]).drop("invoice_date")
-    with_branch = assign_branch(daily, src["branch"], seed)
+    daily = sales.daily_product_sales(src["invoice_line"], invoices, src["product"])
+    replace_daily_sales(wh, daily, src["branch"], days, seed)
+
+
+def replace_daily_sales(
+    wh: Warehouse, daily: DataFrame, branches: DataFrame, days: Sequence[int], seed: int = DEFAULT_SEED
+) -> None:
+    """Replace the given ``days`` of fact_daily_sales by the rows of ``daily``."""
+    with_branch = assign_branch(daily.drop("invoice_date"), branches, seed)
     current = wh.table("fact_daily_sales")
     start = max_id(current)
-    old = current.filter(F.col("date_id").isin(list(days)))
-    keyed = keep_ids(old, with_branch, ["date_id", "product_id"])
+    old = current.filter(F.col("date_id").isin(list(days))).select(
+        "date_id", "product_id", "id", F.col("branch_id").alias("old_branch")
+    )
+    keyed = with_branch.join(old, ["date_id", "product_id"], "left")
+    keyed = keyed.withColumn("branch_id", F.coalesce("old_branch", "branch_id")).drop("old_branch")
     with wh.stage("fact_daily_sales_rows", keyed) as staged:
         wh.replace_partitions(
             "fact_daily_sales",

@@ -18,7 +18,7 @@ import contextlib
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,6 +64,11 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _partitions(table: str) -> tuple[str, ...]:
+    """Partition columns of a table; an archive has those of its fact."""
+    return PARTITION_COLUMNS.get(table.removeprefix("archive_"), ())
+
+
 class Warehouse:
     """Handle on a warehouse database.
 
@@ -105,10 +110,11 @@ class Warehouse:
             )
 
     def drop(self) -> None:
-        """Drop every table, facts first, then the database."""
+        """Drop the declared tables, facts first; the database goes too unless it holds other tables, e.g. archives."""
         for table in DROP_ORDER:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        if not self.tables():
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}`")
 
     def tables(self) -> list[str]:
         return [r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()]
@@ -148,10 +154,10 @@ class Warehouse:
 
         All rules are evaluated by one aggregate over the staged rows.
         """
+        if not keys:
+            return
         has_id = "id" in staged.columns
         key_cols = (["id"] if has_id else []) + [k for k in keys if k != "id"]
-        if not key_cols:
-            return
         any_null = F.col(key_cols[0]).isNull()
         for k in [*key_cols[1:], *required]:
             any_null = any_null | F.col(k).isNull()
@@ -174,11 +180,14 @@ class Warehouse:
         keys: Sequence[str] = (),
         check_unique: bool = False,
         required: Sequence[str] = (),
+        note: tuple[str, str] | None = None,
     ) -> None:
         """Replace the whole table by ``rows``: write a new version beside it, check it, then switch.
 
         A failed write or check leaves the table as it was.  If the switch
-        itself is interrupted, :meth:`create` completes it.
+        itself is interrupted, :meth:`create` completes it.  A ``note`` (key
+        and value) is stored with the new version, so it is there exactly if
+        the rows are; read it with :meth:`note`.
         """
         version, old = f"{table}__next_{uuid.uuid4().hex[:10]}", f"{table}{_REPLACED}"
         self.spark.sql(f"CREATE TABLE {self.name(version)} LIKE {self.name(table)}")
@@ -188,12 +197,19 @@ class Warehouse:
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(version)}")
             raise
+        if note:
+            self.spark.sql(f"ALTER TABLE {self.name(version)} SET TBLPROPERTIES ('{note[0]}' = '{note[1]}')")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old)}")
         self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(old)}")
         self.spark.sql(f"ALTER TABLE {self.name(version)} RENAME TO {self.name(table)}")
         self.spark.sql(f"DROP TABLE {self.name(old)}")
         self.refresh(table)
 
+    def note(self, table: str, key: str) -> str | None:
+        """What :meth:`replace` noted on the table's present version."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").filter(F.col("key") == key).first()
+        return found["value"] if found else None
+
     def _finish_switches(self) -> None:
         """Bring back tables whose replacement stopped between the two renames."""
         present = set(self.tables())
@@ -204,7 +220,7 @@ class Warehouse:
 
     def copy_days(self, table: str, target: str, days: Iterable[int]) -> None:
         """Copy day partitions to a table of the same form, replacing those days there."""
-        (part,) = PARTITION_COLUMNS[table]
+        (part,) = _partitions(table)
         days = sorted(set(days))
         if days:
             with self._dynamic_overwrite():
@@ -214,7 +230,7 @@ class Warehouse:
 
     def delete_days(self, table: str, days: Iterable[int]) -> None:
         """Delete the given day partitions."""
-        (part,) = PARTITION_COLUMNS[table]
+        (part,) = _partitions(table)
         days = sorted(set(days))
         for i in range(0, len(days), 500):
             specs = ", ".join(f"PARTITION ({part} = {v})" for v in days[i : i + 500])
@@ -230,7 +246,7 @@ class Warehouse:
         check_unique: bool = True,
     ) -> None:
         """Replace the day partitions that ``rows`` fill, and empty the ``clear`` days left without rows."""
-        (part,) = PARTITION_COLUMNS[table]
+        (part,) = _partitions(table)
         with self._stage(table, rows.select(*self.columns(table))) as staged:
             self._check(table, staged, keys, check_unique)
             filled = {r[0] for r in staged.select(part).distinct().collect()}
@@ -240,15 +256,40 @@ class Warehouse:
                     staged.hint("rebalance", part).write.insertInto(self.name(table), overwrite=True)
         self.delete_days(table, set(clear) - filled)
 
+    def delete_where(
+        self, table: str, condition: Column, lookup: DataFrame | None = None, on: str | None = None
+    ) -> tuple[int, int]:
+        """Delete the rows for which ``condition`` is true; a row whose condition is null stays.
+
+        ``lookup`` (each ``on`` value once) is left-joined first, so that the
+        condition can name its columns.  Only partitions that hold such rows
+        are rewritten; a table without any is left as it is.  Returns the
+        number of rows deleted and left.
+        """
+        rows = self.table(table) if lookup is None else self.table(table).join(lookup, on, "left")
+        gone, kept = F.coalesce(condition, F.lit(False)), rows.filter(~F.coalesce(condition, F.lit(False)))
+        parts = _partitions(table)
+        if parts:
+            touched = {r[0]: r[1] for r in rows.filter(gone).groupBy(*parts).count().collect()}  # a row per partition
+            deleted = sum(touched.values())
+            if touched:
+                self.replace_partitions(table, kept.filter(F.col(parts[0]).isin(list(touched))), (), touched, check_unique=False)
+        else:
+            deleted = rows.filter(gone).count()
+            if deleted:
+                self.replace(table, kept)
+        return deleted, self.table(table).count()
+
     @contextlib.contextmanager
-    def _dynamic_overwrite(self):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key, "static")
-        self.spark.conf.set(key, "dynamic")
+    def _dynamic_overwrite(self, session: SparkSession | None = None):
+        """Overwrite only the partitions that are written, in ``session`` (a stream's batches have their own)."""
+        key, conf = "spark.sql.sources.partitionOverwriteMode", (session or self.spark).conf
+        before = conf.get(key, "static")
+        conf.set(key, "dynamic")
         try:
             yield
         finally:
-            self.spark.conf.set(key, before)
+            conf.set(key, before)
 
     def upsert_table(self, table: str, rows: DataFrame, keys: Sequence[str], update: Sequence[str]) -> None:
         """Upsert ``rows`` into an unpartitioned table with a surrogate id.
@@ -276,7 +317,7 @@ class Warehouse:
         scan of the old rows prune folders; without it the touched days are
         read from the staged rows.
         """
-        (part,) = PARTITION_COLUMNS[table]
+        (part,) = _partitions(table)
         current = self.table(table)
         start = max_id(current)
         if days is not None:
@@ -289,7 +330,7 @@ class Warehouse:
     def _upsert_days(self, table, current, rows, keys, update, days, start) -> None:
         if not days:
             return
-        (part,) = PARTITION_COLUMNS[table]
+        (part,) = _partitions(table)
         old = current.filter(F.col(part).isin(days))
         merged = upsert(old, rows, keys, update, keep=("id",))
         with self._stage(f"{table}_merge", merged) as staged:

@@ -82,7 +82,7 @@ def _overwrite_batch(wh: Warehouse, table: str, rows: DataFrame, batch_id: int)
     target = wh.table(table)
     cols = [c for c in target.columns if c != "batch_id"]
     out = rows.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    with wh._dynamic_overwrite():
+    with wh._dynamic_overwrite(rows.sparkSession):
         out.write.insertInto(wh.name(table), overwrite=True)
     wh.refresh(table)
 
