@@ -76,10 +76,14 @@ def daily_product_sales(lines: DataFrame, invoices: DataFrame, products: DataFra
     Columns: date_id, invoice_date, product_id, quantity_sold (bigint),
     net_amount, discount_amount (decimal(18,2)), avg_unit_price.
     """
+    return daily_sales_of(sales_lines(lines, invoices), products)
+
+
+def daily_sales_of(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """The same from lines that already carry their invoice's date and their net."""
     known = products.select(F.col("id").alias("product_id")).distinct()
     return (
-        sales_lines(lines, invoices)
-        .groupBy("invoice_date", "product_id")
+        sold.groupBy("invoice_date", "product_id")
         .agg(
             F.sum("quantity").alias("quantity_sold"),
             F.sum("net").alias("net_amount"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
 from salesstar.operators import analytics, approx, audit, constraints, identity, mining, models, sales
 from salesstar.operators.keys import assign_ids
-from salesstar.plans import clients, generate, loads
+from salesstar.plans import clients, generate, loads, nightly
 from salesstar.plans.warehouse import DROP_ORDER, Warehouse
 from salesstar.session import shared_dir
 from salesstar.sources import csv as csv_file
@@ -177,6 +177,21 @@ def reload_late_days(
     )
 
 
+def run_nightly_loads(
+    spark: SparkSession, folder: str, first_run: dt.date | str = dt.date(2026, 3, 9), runs: int = 7
+) -> DataFrame:
+    """Nightly loads on successive dates, each from what arrived since the last; what each changed in the facts."""
+    src, first = Sources(spark, folder), as_date(first_run)
+    wh = new_warehouse(spark)
+    nightly.start_nightly_loads(wh, src, FIRST_DAY, first - dt.timedelta(days=1))
+    done = [nightly.nightly_load(wh, src, first + dt.timedelta(days=i)) for i in range(runs)]
+    return spark.createDataFrame(
+        [tuple(vars(changes).values()) for changes in done],
+        "run_date date, visits_added bigint, gaps_changed bigint, sales_added bigint, sales_changed bigint, "
+        "net_change decimal(18,2), totals_changed bigint",
+    )
+
+
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fact counts and totals after a full backfill, with a units cross-check against the lines."""
     src = Sources(spark, folder)

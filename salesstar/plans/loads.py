@@ -100,6 +100,25 @@ def fact_visit_upsert(wh: Warehouse, visits: DataFrame, days: Sequence[int] | No
     )
 
 
+def changed_visits(fact: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Visits that ``arrived`` (client_id, date_id) adds to the stored ones, and stored ones whose gap it changes.
+
+    Only the arrived clients' stored visits are read.  Columns: client_id,
+    date_id, days_since_last_purchase, known (whether the visit was stored).
+    """
+    stored = fact.join(arrived.select("client_id").distinct(), "client_id", "left_semi")
+    dates = stored.select("client_id", "date_id").unionByName(arrived).distinct()
+    as_invoices = dates.select("client_id", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("invoice_date"))
+    gap = F.col("n.days_since_last_purchase")
+    return (
+        sales.visit_gaps(as_invoices)
+        .alias("n")
+        .join(stored.alias("o"), ["client_id", "date_id"], "left")
+        .filter(F.col("o.id").isNull() | ~gap.eqNullSafe(F.col("o.days_since_last_purchase")))
+        .select("client_id", "date_id", gap.alias("days_since_last_purchase"), F.col("o.id").isNotNull().alias("known"))
+    )
+
+
 def fact_visit_load(wh: Warehouse, src: Sources, day: dt.date | str) -> None:
     """One visit per client invoiced on ``day``, with days since the previous purchase date."""
     fact_visit_upsert(wh, sales.visit_gaps_for_day(src["invoice"], day), days=[date_key(day)])

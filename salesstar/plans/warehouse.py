@@ -291,7 +291,14 @@ class Warehouse:
         finally:
             conf.set(key, before)
 
-    def upsert_table(self, table: str, rows: DataFrame, keys: Sequence[str], update: Sequence[str]) -> None:
+    def upsert_table(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        update: Sequence[str],
+        note: tuple[str, str] | None = None,
+    ) -> None:
         """Upsert ``rows`` into an unpartitioned table with a surrogate id.
 
         Matched keys take the new values and keep their id; new keys get ids
@@ -301,7 +308,7 @@ class Warehouse:
         start = max_id(current)
         merged = upsert(current, rows, keys, update, keep=("id",))
         with self._stage(f"{table}_merge", merged) as staged:
-            self.replace(table, assign_ids(staged, keys, start, self.id_buckets), keys)
+            self.replace(table, assign_ids(staged, keys, start, self.id_buckets), keys, note=note)
 
     def upsert_partitions(
         self,

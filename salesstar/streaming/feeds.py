@@ -149,23 +149,7 @@ def stream_visit_gaps(invoices: DataFrame, wh: Warehouse, checkpoint: str) -> Da
             .select("client_id", date_id(F.col("invoice_date")).alias("date_id"))
             .distinct()
         )
-        clients = arrived.select("client_id").distinct()
-        stored = wh.table("fact_visit").join(clients, "client_id", "left_semi")
-        dates = stored.select("client_id", "date_id").unionByName(arrived).distinct()
-        as_invoices = dates.select(
-            "client_id", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("invoice_date")
-        )
-        regapped = sales.visit_gaps(as_invoices).select("client_id", "date_id", "days_since_last_purchase")
-        changed = (
-            regapped.alias("n")
-            .join(stored.alias("o"), ["client_id", "date_id"], "left")
-            .filter(
-                F.col("o.id").isNull()
-                | ~F.col("n.days_since_last_purchase").eqNullSafe(F.col("o.days_since_last_purchase"))
-            )
-            .select("client_id", "date_id", F.col("n.days_since_last_purchase").alias("days_since_last_purchase"))
-        )
-        loads.fact_visit_upsert(wh, changed)
+        loads.fact_visit_upsert(wh, loads.changed_visits(wh.table("fact_visit"), arrived).drop("known"))
 
     run_available(invoices, checkpoint, handle)
     return wh.table("fact_visit").select("client_id", "date_id", "days_since_last_purchase")
