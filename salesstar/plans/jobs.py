@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
-from salesstar.operators import analytics, approx, audit, constraints, identity, mining, models, sales
+from salesstar.operators import analytics, approx, audit, constraints, history, identity, mining, models, profile, sales, similar
 from salesstar.operators.keys import assign_ids
 from salesstar.plans import clients, generate, loads, nightly
 from salesstar.plans.warehouse import DROP_ORDER, Warehouse
@@ -550,7 +551,62 @@ def product_association_rules(
     return mining.product_association_rules(Sources(spark, folder).sales_lines(), min_support, min_confidence)
 
 
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product the five others with the most similar set of buying clients."""
+    sold = Sources(spark, folder).sales_lines().filter(F.col("client_id").isNotNull())
+    return similar.similar_products(sold.select("client_id", "product_id"))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """List prices with their periods, from month-end extracts, and how sales compare with the price in force."""
+    src = Sources(spark, folder)
+    dated = src.invoices().select(F.col("id").alias("invoice_id"), "invoice_date")
+    lines = src.lines().filter(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    sold = lines.withColumnRenamed("id", "line_id").join(dated, "invoice_id")
+    wh = new_warehouse(spark, "prices")
+    history.price_periods(history.month_end_prices(sold)).write.saveAsTable(wh.name("product_price"))
+    return history.sales_at_list_price(wh.table("product_price"), sold)
+
+
+def client_return_curve(spark: SparkSession, folder: str, as_of: dt.date | str = BACKFILL_AS_OF) -> DataFrame:
+    """Chance that a client is back within n days of a visit, per age band."""
+    src = Sources(spark, folder)
+    return history.client_return_curve(src["invoice"], src["client"], as_of)
+
+
+def discover_references(spark: SparkSession, folder: str, min_share: float = 0.9) -> DataFrame:
+    """Columns of the source tables that refer to a key, found from their values."""
+    return profile.discover_references(_operational(spark, folder), min_share)
+
+
+def number_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """How close prices, amounts, quantities and gaps come to the limits of their declared types."""
+    src = Sources(spark, folder)
+    money, whole = "9999999.99", "2147483647"
+    totals = sales.invoice_line_totals(src["invoice_line"]).withColumnRenamed("invoice_id", "id")
+    invoices = src.invoices().join(totals, "id", "left").select(F.coalesce("line_total", "total_amount").alias("total_amount"))
+    amounts = dict.fromkeys(("net_amount", "discount_amount", "avg_unit_price"), money)
+    units = src.sales_lines().filter("client_id is not null").groupBy("client_id", "product_id").agg(F.sum("quantity").alias("quantity_sold"))
+    daily = sales.daily_product_sales(src["invoice_line"], src.invoices(), src["product"])
+    parts = [
+        ("product", src["product"].dropDuplicates(["id"]), {"price": "9999.99"}),
+        ("invoice", invoices, {"total_amount": money}),
+        ("invoice_line", src.lines(), {"unit_price": money, "discount": "99.99", "quantity": whole}),
+        ("fact_visit", sales.visit_gaps(src["invoice"]), {"days_since_last_purchase": whole}),
+        ("fact_daily_sales", daily, {"quantity_sold": whole, **amounts}),
+        ("fact_client_product", units, {"quantity_sold": whole}),
+    ]
+    return reduce(DataFrame.unionByName, [profile.number_headroom(*part) for part in parts])
+
+
 # ---------------------------------------------------------------- sketches
+def active_clients_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate active clients of the last 7, 30 and 90 days on every date, from stored day summaries."""
+    wh = new_warehouse(spark, "activity")
+    loads.store_day_sketches(wh, Sources(spark, folder)["invoice"])
+    return approx.active_clients(wh.table(loads.SKETCHES))
+
+
 def approx_distinct_clients_daily(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_clients_daily(Sources(spark, folder)["invoice"])
 

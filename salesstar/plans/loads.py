@@ -23,7 +23,7 @@ from salesstar.functions.expressions import (
     draw,
     month_name,
 )
-from salesstar.operators import constraints, sales
+from salesstar.operators import approx, constraints, sales
 from salesstar.operators.keys import assign_ids, max_id
 from salesstar.operators.merge import insert_if_absent, upsert
 from salesstar.plans.warehouse import Warehouse
@@ -31,6 +31,7 @@ from salesstar.sources.schemas import PRIMARY_KEYS
 from salesstar.sources.tables import Sources
 
 DEFAULT_SEED = 42
+SKETCHES = "client_day_sketch"
 
 
 # ------------------------------------------------------------------ dimensions
@@ -396,3 +397,15 @@ def archive_old_facts(wh: Warehouse, keep_from: dt.date | str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def store_day_sketches(wh: Warehouse, invoices: DataFrame) -> None:
+    """Store a summary of the buying clients of every date in ``invoices``, replacing those dates' old ones.
+
+    To reload some dates, pass all invoices of these dates.
+    """
+    table = wh.name(SKETCHES)
+    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (sketch binary, date_id bigint) USING parquet PARTITIONED BY (date_id)")
+    with wh._dynamic_overwrite():
+        approx.day_sketches(invoices).select("sketch", "date_id").repartition("date_id").write.insertInto(table, overwrite=True)
+    wh.refresh(SKETCHES)
