@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesstar.operators import sales
 from salesstar.operators.identity import client_identity_groups
-from salesstar.operators.keys import assign_ids, max_id
+from salesstar.operators.keys import assign_ids
 from salesstar.plans.warehouse import Warehouse
 
 FORGET, REDIRECT = "clients_to_forget", "clients_to_redirect"
@@ -81,7 +81,7 @@ def _redirect_visits(wh: Warehouse, redirects: DataFrame, kept: DataFrame) -> No
     """Replace the visits of all group members by those of the kept clients' invoices."""
     gaps = sales.visit_gaps(wh.table("invoice").join(kept, "client_id", "left_semi"))
     fact = wh.table("fact_visit")
-    start = max_id(fact)
+    start = wh.last_id("fact_visit")
     with wh.stage("merged_visits", gaps.drop("invoice_date")) as visits:
         members = fact.join(redirects, "client_id", "left_semi")
         days = [r[0] for r in members.select("date_id").union(visits.select("date_id")).distinct().collect()]
@@ -95,7 +95,7 @@ def _redirect_visits(wh: Warehouse, redirects: DataFrame, kept: DataFrame) -> No
 def _redirect_totals(wh: Warehouse, redirects: DataFrame) -> None:
     """Add the members' totals up under the kept client; a pair the kept client had keeps its id."""
     fact = wh.table("fact_client_product")
-    start = max_id(fact)
+    start = wh.last_id("fact_client_product")
     own = fact.join(redirects, "client_id")
     summed = own.groupBy(F.col("kept_id").alias("client_id"), "product_id").agg(
         F.min(F.when(F.col("client_id") == F.col("kept_id"), F.col("id"))).alias("id"),

@@ -12,11 +12,11 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.functions.expressions import AGE_BAND_LABELS, as_date
-from salesstar.operators import analytics, approx, audit, constraints, history, identity, mining, models, profile, sales, similar
+from salesstar.functions.expressions import AGE_BAND_LABELS, as_date, date_key
+from salesstar.operators import analytics, approx, audit, constraints, history, identity, mining, models, profile, recommend, sales, similar
 from salesstar.operators.keys import assign_ids
 from salesstar.plans import clients, generate, loads, nightly
 from salesstar.plans.warehouse import DROP_ORDER, Warehouse
@@ -324,6 +324,47 @@ def archive_old_facts(spark: SparkSession, folder: str, keep_from: dt.date | str
     return loads.archive_old_facts(wh, keep_from)
 
 
+def restore_archived_facts(
+    spark: SparkSession,
+    folder: str,
+    cutoff: dt.datetime = dt.datetime(2026, 1, 1),
+    keep_from: dt.date | str = dt.date(2026, 1, 1),
+    restore_from: dt.date | str = dt.date(2025, 11, 1),
+) -> DataFrame:
+    """Archive facts dated before ``keep_from``, then bring the days from ``restore_from`` on back, corrected.
+
+    The facts first know only invoices recorded before ``cutoff``; the days
+    brought back take in all others.  One row per fact and restored date.
+    """
+    full = Sources(spark, folder)
+    early = full.with_tables(invoice=full["invoice"].filter(F.col("recorded_at") < F.lit(cutoff)))
+    wh = new_warehouse(spark)
+    loads.backfill_range(wh, early, FIRST_DAY, LAST_DAY, BACKFILL_AS_OF)
+    loads.archive_old_facts(wh, keep_from)
+    known = {fact: wh.last_id(fact) for fact in loads.DAY_FACTS}  # rows loaded later have larger ids
+    first, last = date_key(restore_from), date_key(keep_from)
+    loads.restore_archived_days(wh, F.col("date_id") >= first)
+    loads.backfill_range(wh, full, restore_from, LAST_DAY, BACKFILL_AS_OF)
+    parts = []
+    for fact in loads.DAY_FACTS:
+        visits = fact == "fact_visit"
+        rows = wh.table(fact).filter(F.col("date_id").between(first, last - 1))
+
+        def total(column: str, there: bool, kind: str) -> Column:
+            return (F.coalesce(F.sum(column), F.lit(0)) if there else F.lit(None)).cast(kind)
+
+        parts.append(
+            rows.groupBy(F.lit(fact).alias("fact_name"), "date_id").agg(
+                F.count_if(F.col("id") <= known[fact]).alias("archived_rows"),
+                F.count_if(F.col("id") > known[fact]).alias("new_rows"),
+                total("days_since_last_purchase", visits, "bigint").alias("gap_total"),
+                total("quantity_sold", not visits, "bigint").alias("quantity_total"),
+                total("net_amount", not visits, "decimal(18,2)").alias("net_total"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def _store(wh: Warehouse, src: Sources, tables: tuple[str, ...]) -> None:
     """Store source tables with each key once."""
     for table in tables:
@@ -557,6 +598,13 @@ def similar_products(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_products(sold.select("client_id", "product_id"))
 
 
+def recommend_products(spark: SparkSession, folder: str, cutoff: dt.date | str = dt.date(2026, 6, 1)) -> DataFrame:
+    """Ten products for every client that they have never bought, from what was bought before ``cutoff``."""
+    src = Sources(spark, folder)
+    sold = src.sales_lines(F.col("invoice_date") < F.lit(as_date(cutoff)))
+    return recommend.recommend_products(sold.select("client_id", "product_id", "invoice_date"), src["product"])
+
+
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """List prices with their periods, from month-end extracts, and how sales compare with the price in force."""
     src = Sources(spark, folder)
@@ -730,10 +778,12 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         declared = wh.table(table)
         found = None
         if table in OPERATIONAL_TABLES:
-            found = {f.name: f.dataType for f in spark.read.parquet(source_path(folder, table)).schema}
+            # extracts store times without a zone, which the declared type reads as well
+            extract = spark.read.parquet(source_path(folder, table)).schema
+            found = {f.name: f.dataType.simpleString().removesuffix("_ntz") for f in extract}
         size = declared.count()
         for place, f in enumerate(declared.schema, 1):
-            same = None if found is None else found.get(f.name) == f.dataType
+            same = None if found is None else found.get(f.name) == f.dataType.simpleString()
             rows.append((table, place, f.name, f.dataType.simpleString(), size, same))
     return spark.createDataFrame(
         rows, "table_name string, place int, column_name string, data_type string, row_count bigint, in_extract boolean"

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import (
@@ -24,14 +24,15 @@ from salesstar.functions.expressions import (
     month_name,
 )
 from salesstar.operators import approx, constraints, sales
-from salesstar.operators.keys import assign_ids, max_id
+from salesstar.operators.keys import assign_ids
 from salesstar.operators.merge import insert_if_absent, upsert
-from salesstar.plans.warehouse import Warehouse
+from salesstar.plans.warehouse import Warehouse, archive_of
 from salesstar.sources.schemas import PRIMARY_KEYS
 from salesstar.sources.tables import Sources
 
 DEFAULT_SEED = 42
 SKETCHES = "client_day_sketch"
+DAY_FACTS = ("fact_visit", "fact_daily_sales")  # kept by sale day, so that old days can be archived
 
 
 # ------------------------------------------------------------------ dimensions
@@ -166,7 +167,7 @@ def replace_daily_sales(
     """Replace the given ``days`` of fact_daily_sales by the rows of ``daily``."""
     with_branch = assign_branch(daily.drop("invoice_date"), branches, seed)
     current = wh.table("fact_daily_sales")
-    start = max_id(current)
+    start = wh.last_id("fact_daily_sales")
     old = current.filter(F.col("date_id").isin(list(days))).select(
         "date_id", "product_id", "id", F.col("branch_id").alias("old_branch")
     )
@@ -293,6 +294,7 @@ def reload_days(
 def reload_day_facts(wh: Warehouse, src: Sources, arrived: DataFrame, seed: int = DEFAULT_SEED) -> list[int]:
     """Reload the sale days that newly ``arrived`` invoices touch, and repair visit gaps.
 
+    Archived days that are touched return to the facts first.
     Touched days get their calendar row, visits and daily sales recomputed;
     every visit of an affected client whose gap changed (the next visit after
     a newly filled date) is corrected.  Tables that are only kept whole are
@@ -302,6 +304,7 @@ def reload_day_facts(wh: Warehouse, src: Sources, arrived: DataFrame, seed: int
     days = sorted(r[0] for r in touched.select(date_id(F.col("invoice_date"))).collect())
     if not days:
         return []
+    restore_archived_days(wh, F.col("date_id").isin(days))
     day_dates = [dt.date(d // 10000, d // 100 % 100, d % 100) for d in days]
     # The touched days are a handful of calendar dates; building them on the
     # warehouse's own session keeps a streaming batch's session out of the writes.
@@ -377,8 +380,8 @@ def archive_old_facts(wh: Warehouse, keep_from: dt.date | str) -> DataFrame:
     Returns archived and live rows per fact and month.
     """
     parts = []
-    for fact in ("fact_visit", "fact_daily_sales"):
-        archive = f"archive_{fact}"
+    for fact in DAY_FACTS:
+        archive = archive_of(fact)
         if archive not in wh.tables():
             wh.spark.sql(f"CREATE TABLE {wh.name(archive)} LIKE {wh.name(fact)}")
         old = wh.table(fact).filter(F.col("date_id") < date_key(keep_from))
@@ -399,6 +402,24 @@ def archive_old_facts(wh: Warehouse, keep_from: dt.date | str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def restore_archived_days(wh: Warehouse, condition: Column | None = None) -> dict[str, list[int]]:
+    """Move archived days back to their facts, ids and branches included: all, or those whose date_id meets ``condition``.
+
+    Days are first copied and then deleted from the archive, so a stopped run
+    can be started again.  Reload the days afterwards to take in what arrived
+    while they were archived.  Returns the days moved per fact.
+    """
+    moved = {}
+    for fact in DAY_FACTS:
+        archive = archive_of(fact)
+        if archive in wh.tables():
+            kept = wh.table(archive) if condition is None else wh.table(archive).filter(condition)
+            moved[fact] = [r["date_id"] for r in kept.select("date_id").distinct().collect()]  # at most one per calendar day
+            wh.copy_days(archive, fact, moved[fact])
+            wh.delete_days(archive, moved[fact])
+    return moved
+
+
 def store_day_sketches(wh: Warehouse, invoices: DataFrame) -> None:
     """Store a summary of the buying clients of every date in ``invoices``, replacing those dates' old ones.
 

@@ -64,6 +64,11 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def archive_of(fact: str) -> str:
+    """Name of the table that old days of ``fact`` are moved to."""
+    return f"archive_{fact}"
+
+
 def _partitions(table: str) -> tuple[str, ...]:
     """Partition columns of a table; an archive has those of its fact."""
     return PARTITION_COLUMNS.get(table.removeprefix("archive_"), ())
@@ -123,6 +128,12 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def last_id(self, table: str) -> int:
+        """The largest id in use, archived rows included, so that a row brought back keeps an id of its own."""
+        archive = archive_of(table)
+        ids = [max_id(self.table(t)) for t in (table, archive) if t == table or t in self.tables()]
+        return max(ids)
+
     def columns(self, table: str) -> list[str]:
         return self.table(table).columns
 
@@ -305,7 +316,7 @@ class Warehouse:
         above the largest in use; unmatched target rows stay.
         """
         current = self.table(table)
-        start = max_id(current)
+        start = self.last_id(table)
         merged = upsert(current, rows, keys, update, keep=("id",))
         with self._stage(f"{table}_merge", merged) as staged:
             self.replace(table, assign_ids(staged, keys, start, self.id_buckets), keys, note=note)
@@ -326,7 +337,7 @@ class Warehouse:
         """
         (part,) = _partitions(table)
         current = self.table(table)
-        start = max_id(current)
+        start = self.last_id(table)
         if days is not None:
             self._upsert_days(table, current, rows.select(*keys, *update), keys, update, list(days), start)
             return

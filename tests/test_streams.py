@@ -108,3 +108,26 @@ def test_stream_arrivals_by_hour_counts_each_line_once(spark):
     FROM l LEFT JOIN i ON i.id = l.invoice_id GROUP BY 1"""
     cols, expected = duckdb_rows(path, sql)
     assert normalise(out.select(*cols).collect()) == normalise(expected)
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_no_batch_wipes_out_another_whatever_the_session_overwrites(spark, mode):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        path = data_dir("sf0.001")
+        folder, pieces = split_feed(spark, "invoice_line", 3)
+        wh, invoices = fresh(spark), Sources(spark, path)["invoice"]
+        for arrived in (pieces[:2], pieces[2:]):  # two batches, then a restart with a third
+            feed(spark, folder, arrived, len(arrived))
+            read = feeds.read_feed(spark, folder, "invoice_line", max_files_per_trigger=1)
+            lines = feeds.stream_line_dedup(read, wh, f"{wh.location}/_lines")
+            totals = feeds.stream_client_product_totals(read, invoices, wh, f"{wh.location}/_totals")
+            hours = feeds.stream_arrivals_by_hour(read, invoices, wh, f"{wh.location}/_hours")
+        n = Sources(spark, path).lines().count()
+        assert lines.count() == hours.agg(F.sum("lines")).first()[0] == n
+        units = jobs.fact_client_product_load(spark, path).agg(F.sum("quantity_sold")).first()[0]
+        assert totals.agg(F.sum("quantity_sold")).first()[0] == units
+    finally:
+        spark.conf.set(key, before)
