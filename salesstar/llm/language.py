@@ -23,7 +23,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 SAMPLE = 8000
-MAX_LANGUAGES = 500
+FEWEST = 12
 UNKNOWN = "und"
 
 
@@ -130,25 +130,27 @@ def fit(windows: np.ndarray, label: np.ndarray, languages: list[str], passes: in
 
 
 def train(docs: DataFrame, allowed: Column, limit: int = SAMPLE) -> LanguageModel:
-    """Learn from a sample of about ``limit`` documents whose ``lang`` is known, as many of each language.
+    """Learn every value of ``lang`` from a sample of about ``limit`` documents, as many of each language.
+
+    With very many languages the sample grows, as each has ``FEWEST`` documents or all it has.
 
     ``allowed`` says, from ``doc_id``, which rows may be learned from.  Rows
     are picked by a hash of their id, and one window at a hashed place in the
     text is used of each.
     """
     known = docs.filter(allowed & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = known.groupBy("lang").count().collect()  # one row per language
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return fit(np.zeros((0, WINDOW), np.uint8), np.zeros(0, int), [UNKNOWN])
-    share = limit / len(languages)
+    share = max(limit / len(languages), FEWEST)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chance = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, share / r["count"]))])
     window = F.substring(
         "text", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int") + 1, WINDOW
     )
     rows = known.filter(draw < chance[F.col("lang")]).select("doc_id", "lang", window.alias("window"))
-    rows = rows.limit(2 * limit + len(languages)).collect()
+    rows = rows.limit(int(2 * share * len(languages)) + len(languages)).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["window"]))
     windows = [np.frombuffer(r["window"].encode()[:WINDOW].ljust(WINDOW, b"\0"), np.uint8) for r in rows]
     label = np.array([languages.index(r["lang"]) for r in rows], np.int64)

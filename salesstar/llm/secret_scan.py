@@ -32,7 +32,12 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _CASED_HEX = re.compile(r"[0-9A-F]{16,}+"), re.compile(r"[0-9A-Fa-f]{16,}+")
 # Inside strings of JSON or source code, line breaks are written as \n and slashes may be as \/.
 _ENCODED = re.compile(r"(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{40,}+={0,2})")
-_WRAPPED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END [A-Z ]*PRIVATE KEY-----")
+_WRAPPED = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"((?:(?:\s|\\+[nrt])*+[A-Za-z0-9-]++:\x20[^\n\\]*+)*+)"  # header lines, if any
+    r"((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)"
+    r"-----END [A-Z ]*PRIVATE KEY-----"
+)
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 # DER tags, and the name an OpenSSH key file starts with.
@@ -78,7 +83,7 @@ def is_private_key(data: bytes) -> bool:
     if len(parts) < 2 or parts[0][0] != _INTEGER or data[parts[0][1] : parts[0][2]] not in (b"\0", b"\1"):
         return False
     tags = [p[0] for p in parts]
-    numbers = len(parts) >= 9 and set(tags[:9]) == {_INTEGER}
+    numbers = (len(parts) == 6 or len(parts) >= 9) and set(tags[:9]) == {_INTEGER}  # DSA: version and five, RSA: and eight
     wrapped = tags[1:3] == [_SEQUENCE, _OCTETS]
     curve = tags[1] == _OCTETS and parts[1][2] - parts[1][1] >= 16
     return numbers or wrapped or curve
@@ -112,7 +117,9 @@ def find_secrets(text: str) -> list[Span]:
     found += [("private_key", *span, 1.0) for span in cased if ("private_key", *span, 1.0) not in found]
     if "-----BEGIN" in text:
         for m in _WRAPPED.finditer(text):
-            if is_private_key(_decode(re.sub(r"\s+|\\+[nrt]|\\+", "", m[1]))):
+            body = _decode(re.sub(r"\s+|\\+[nrt]|\\+", "", m[2]))
+            sealed = "ENCRYPTED" in m[1] and len(body) >= 16 and len(body) % 8 == 0  # whole cipher blocks, no structure to see
+            if sealed or is_private_key(body):
                 found.append(("private_key", *m.span(), 1.0))
     for m in _ENCODED.finditer(text):
         if m[1].startswith(("M", "b3BlbnNzaC1rZXktdjE")) and is_private_key(_decode(m[1])):

@@ -102,6 +102,30 @@ def test_encoded_secrets_are_decoded_before_they_are_reported():
     assert kinds("API_KEY = 'abcdefghijkl' ſecret=abcdefghijkl AKIA0123456789ABCD") == {"assign", "access"}
 
 
+def test_keys_of_five_numbers_and_blocks_with_header_lines_are_masked():
+    number = der(2, b"\x01" * 60)
+    key = base64.encodebytes(der(0x30, der(2, b"\0"), *[number] * 5)).decode()  # made up, in the form of a key
+    assert "private_key" in {s[0] for s in secret_scan.find_secrets(key.replace("\n", ""))}
+    sealed = base64.encodebytes(bytes(range(160))).decode()  # made up: stands for a key that is encrypted
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233\n\n"
+    for lines in (key, "Comment: mine\n\n" + key, head + sealed):
+        block = f"-----BEGIN DSA PRIVATE KEY-----\n{lines}-----END DSA PRIVATE KEY-----"
+        for text in (f"a {block} b", json.dumps({"key": block})):
+            assert lines[-60:-20] not in secret_scan.mask(text) and "PRIVATE KEY" not in secret_scan.mask(text)
+    assert secret_scan.mask("-----BEGIN X PRIVATE KEY-----\nNote: none\n\nabcd\n-----END X PRIVATE KEY-----").startswith("-----BEGIN")
+
+
+def test_every_language_is_learned_however_many(spark):
+    draw = random.Random(6)
+    rows = []
+    for n in range(600):  # made-up languages, each of a few letters of its own
+        letters = draw.sample("abcdefghijklmnopqrstuvwxyz", 5)
+        rows += [(8 * n + k, "".join(draw.choices(letters + [" "], k=60)), f"lang{n}") for k in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(table, F.lit(True), limit=500)
+    assert model.languages == sorted(f"lang{n}" for n in range(600))
+
+
 def test_private_keys_are_found_in_strings_and_in_any_hex():
     key = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2a\x03")), der(4, b"\x07\xff" * 300))  # made up, in the form of a key
     lines = base64.encodebytes(key).decode()
