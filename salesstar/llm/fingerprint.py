@@ -90,6 +90,11 @@ def fingerprint(terms: np.ndarray, known: np.ndarray) -> str:
     return "".join([f"{p:0{DIGITS}x}" for p in short.tolist()])
 
 
+def fingerprints(texts: pa.Array, known: np.ndarray) -> pa.Array:
+    """The fingerprint of every text; null and empty texts share one."""
+    return pa.array([fingerprint(terms, known) for terms in _terms(*utf8(texts))], pa.string())
+
+
 def with_fingerprints(docs: DataFrame, known: np.ndarray, columns: dict[str, str]) -> DataFrame:
     """``docs`` with a fingerprint column for each text column: {new name: text column}.
 
@@ -101,7 +106,7 @@ def with_fingerprints(docs: DataFrame, known: np.ndarray, columns: dict[str, str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, len(others)):
-            made = [pa.array([fingerprint(t, shared.value) for t in _terms(*utf8(batch.column(c)))], pa.string()) for c in texts]
+            made = [fingerprints(batch.column(c), shared.value) for c in texts]
             yield pa.record_batch([*batch.columns[: len(others)], *made], names=[*others, *columns])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others] + [f"`{c}` string" for c in columns]
@@ -109,17 +114,17 @@ def with_fingerprints(docs: DataFrame, known: np.ndarray, columns: dict[str, str
 
 
 def likeness(a: str, b: str) -> Column:
-    """How alike two fingerprint columns are, from 0 to 1; null if either is.
+    """How alike two fingerprint columns are, see :func:`compare`."""
+    return F.pandas_udf(compare, DoubleType())(F.col(a), F.col(b))
+
+
+def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How alike the fingerprints of two columns are, row by row, from 0 to 1; null if either is.
 
     Within each subset size, the share of equal hashes among the subsets that
     hold terms of either text; the size with the highest share counts, since
     large subsets change with every edit.  Equal fingerprints give 1.
     """
-    return _likeness(F.col(a), F.col(b))
-
-
-@F.pandas_udf(DoubleType())
-def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     known = (a.notna() & b.notna()).to_numpy()
     left, right = _hashes(a[known]), _hashes(b[known])
     blank = b"0" * DIGITS
