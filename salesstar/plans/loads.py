@@ -179,6 +179,7 @@ def replace_daily_sales(
             assign_ids(staged, ["date_id", "product_id"], start, wh.id_buckets),
             ["date_id", "product_id"],
             clear=days,
+            detached=True,
         )
 
 

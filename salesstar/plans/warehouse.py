@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesstar.operators.keys import assign_ids, max_id
-from salesstar.operators.merge import upsert
+from salesstar.operators.merge import keep_ids, upsert
 from salesstar.sources.schemas import (
     NATURAL_KEYS,
     OPERATIONAL_TABLES,
@@ -255,16 +255,24 @@ class Warehouse:
         keys: Sequence[str],
         clear: Iterable[int] = (),
         check_unique: bool = True,
+        detached: bool = False,
     ) -> None:
-        """Replace the day partitions that ``rows`` fill, and empty the ``clear`` days left without rows."""
+        """Replace the day partitions that ``rows`` fill, and empty the ``clear`` days left without rows.
+
+        Rows are staged first, as a table cannot be overwritten while it is
+        read.  ``detached`` rows read nothing of the table (they come from a
+        staging table), so they are checked and written without another copy.
+        """
         (part,) = _partitions(table)
-        with self._stage(table, rows.select(*self.columns(table))) as staged:
+        rows = rows.select(*self.columns(table))
+        with contextlib.nullcontext(rows) if detached else self._stage(table, rows) as staged:
             self._check(table, staged, keys, check_unique)
             filled = {r[0] for r in staged.select(part).distinct().collect()}
             if filled:
                 # one task writes a day, so a day is one file unless it is very large
                 with self._dynamic_overwrite():
                     staged.hint("rebalance", part).write.insertInto(self.name(table), overwrite=True)
+                self.refresh(table)
         self.delete_days(table, set(clear) - filled)
 
     def delete_where(
@@ -313,13 +321,16 @@ class Warehouse:
         """Upsert ``rows`` into an unpartitioned table with a surrogate id.
 
         Matched keys take the new values and keep their id; new keys get ids
-        above the largest in use; unmatched target rows stay.
+        above the largest in use; unmatched target rows stay.  Only ``rows``
+        are staged: the table itself is written once, and its other rows are
+        not shuffled if ``rows`` are few enough to broadcast.
         """
         current = self.table(table)
         start = self.last_id(table)
-        merged = upsert(current, rows, keys, update, keep=("id",))
-        with self._stage(f"{table}_merge", merged) as staged:
-            self.replace(table, assign_ids(staged, keys, start, self.id_buckets), keys, note=note)
+        with self._stage(f"{table}_rows", keep_ids(current, rows.select(*keys, *update), keys)) as staged:
+            others = current.join(staged.select(*keys), list(keys), "left_anti")
+            merged = others.unionByName(assign_ids(staged, keys, start, self.id_buckets))
+            self.replace(table, merged, keys, note=note)
 
     def upsert_partitions(
         self,
@@ -352,7 +363,7 @@ class Warehouse:
         old = current.filter(F.col(part).isin(days))
         merged = upsert(old, rows, keys, update, keep=("id",))
         with self._stage(f"{table}_merge", merged) as staged:
-            self.replace_partitions(table, assign_ids(staged, keys, start, self.id_buckets), keys, check_unique=True)
+            self.replace_partitions(table, assign_ids(staged, keys, start, self.id_buckets), keys, detached=True)
 
     # -------------------------------------------------------------- reports
     def summary(self, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import uuid
 
@@ -120,3 +121,25 @@ def test_dim_branch_keeps_existing_values(spark, src):
     loads.dim_branch_load(wh, src["branch"])
     got = {r.id: r.city for r in wh.table("dim_branch").collect()}
     assert got[1] == "Old" and got[99] == "Extra" and len(got) == src["branch"].count() + 1
+
+
+def test_an_upsert_stages_only_the_given_rows(spark, monkeypatch):
+    wh = fresh(spark)
+    columns, keys = "client_id bigint, product_id bigint, quantity_sold int", ["client_id", "product_id"]
+    wh.upsert_table("fact_client_product", spark.createDataFrame([(c, 1, c) for c in range(50)], columns), keys, ["quantity_sold"])
+    before = {r.client_id: r for r in wh.table("fact_client_product").collect()}
+    staged, stage = [], wh._stage
+
+    @contextlib.contextmanager
+    def counted(table, rows):
+        with stage(table, rows) as written:
+            staged.append(written.count())
+            yield written
+
+    monkeypatch.setattr(wh, "_stage", counted)
+    wh.upsert_table("fact_client_product", spark.createDataFrame([(7, 1, 70), (90, 1, 9)], columns), keys, ["quantity_sold"])
+    after = {r.client_id: r for r in wh.table("fact_client_product").collect()}
+    assert staged == [2]
+    assert after[7].quantity_sold == 70 and after[7].id == before[7].id
+    assert after[90].quantity_sold == 9 and after[90].id > max(r.id for r in before.values())
+    assert all(after[c] == r for c, r in before.items() if c != 7) and len(after) == 51
