@@ -17,6 +17,7 @@ arbitrarily late, so use the RocksDB state store for large feeds.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import uuid
 from collections.abc import Callable
@@ -30,6 +31,7 @@ from salesstar.plans import loads
 from salesstar.plans.warehouse import Warehouse
 from salesstar.sources.schemas import SOURCE_SCHEMAS
 from salesstar.sources.tables import Sources, dedup
+from salesstar.streaming.visit_state import visit_changes
 
 
 def read_feed(
@@ -138,23 +140,35 @@ def stream_client_product_totals(
 def stream_visit_gaps(invoices: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Maintain fact_visit from an invoice feed, fixing later visits when an earlier one arrives late.
 
-    The visit table itself is the state: a batch's clients have their visit
-    dates (stored ones plus the batch's) re-gapped, and every row that is
-    new or whose gap changed is upserted.
+    Each client's purchase dates are state in the checkpoint.  A batch yields
+    only the visits that are new or whose gap changed, and only their days are
+    rewritten; a replayed batch writes the same rows.  A new checkpoint starts
+    from the visits already stored.  Start a new one after another job has
+    added, merged or erased visits, as the state does not follow such changes.
     """
+    arrived = invoices.filter("client_id is not null and invoice_date is not null")
+    arrived = arrived.select("client_id", date_id(F.col("invoice_date")).alias("date_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = (
-            batch.filter(F.col("client_id").isNotNull())
-            .select("client_id", date_id(F.col("invoice_date")).alias("date_id"))
-            .distinct()
-        )
-        loads.fact_visit_upsert(wh, loads.changed_visits(wh.table("fact_visit"), arrived).drop("known"))
+        loads.fact_visit_upsert(wh, batch)
 
-    run_available(invoices, checkpoint, handle)
+    with _keyed_state(wh.spark):
+        run_available(visit_changes(arrived, wh.table("fact_visit")), checkpoint, handle)
     return wh.table("fact_visit").select("client_id", "date_id", "days_since_last_purchase")
 
 
+@contextlib.contextmanager
+def _keyed_state(spark: SparkSession):
+    """Start streams with the state store that keyed state needs."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # ------------------------------------------------------- arrivals per hour
 def stream_arrivals_by_hour(lines: DataFrame, invoices: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Lines, units and late lines per hour of arrival.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -13,6 +15,7 @@ from salesstar.plans.warehouse import Warehouse
 from salesstar.session import shared_dir
 from salesstar.sources.tables import Sources
 from salesstar.streaming import feeds
+from salesstar.streaming.visit_state import changed_gaps
 from tests.compare import duckdb_rows, normalise
 from tests.conftest import data_dir
 
@@ -52,6 +55,39 @@ def test_stream_visit_gaps_equals_batch(spark, restart):
     assert normalise(out.collect()) == normalise(expected.collect())
 
 
+def test_changed_gaps_lead_to_the_gaps_of_all_dates():
+    draw = random.Random(5)
+    days = [dt.date(2025, 12, 20) + dt.timedelta(days=i) for i in range(30)]
+    for _ in range(200):
+        known, gaps, seen = [], {}, set()
+        for _ in range(4):
+            arrived = set(draw.sample(days, draw.randrange(5)))
+            known, changes = changed_gaps(known, {int(f"{d:%Y%m%d}") for d in arrived})
+            assert all(gaps.get(date, -1) != gap for date, gap in changes)  # nothing is written that stays the same
+            gaps.update(changes)
+            seen |= arrived
+        ordered = sorted(seen)
+        expected = {int(f"{d:%Y%m%d}"): (d - ordered[i - 1]).days if i else None for i, d in enumerate(ordered)}
+        assert gaps == expected and known == sorted(expected)
+
+
+def test_a_new_visit_stream_continues_from_stored_visits(spark):
+    wh = fresh(spark)
+    stored = "client_id bigint, date_id bigint, days_since_last_purchase int"
+    loads.fact_visit_upsert(wh, spark.createDataFrame([(1, 20260105, None), (1, 20260110, 5), (2, 20260110, None)], stored))
+    ids = {(r.client_id, r.date_id): r.id for r in wh.table("fact_visit").collect()}
+    arrived = [(1, 1, "2026-01-07"), (1, 1, "2026-01-07"), (2, None, "2026-01-08"), (3, 3, "2026-01-10"), (4, 1, "2026-01-05")]
+    rows = spark.createDataFrame(arrived, "id bigint, client_id bigint, day string")
+    rows = rows.select("id", "client_id", F.to_date("day").alias("invoice_date"))
+    folder = f"{wh.location}/_feed"
+    rows.coalesce(1).write.parquet(folder)
+    out = feeds.stream_visit_gaps(feeds.read_feed(spark, folder, "invoice"), wh, f"{wh.location}/_cp")
+    expected = [(1, 20260105, None), (1, 20260107, 2), (1, 20260110, 3), (2, 20260110, None), (3, 20260110, None)]
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[:2]) == expected
+    after = {(r.client_id, r.date_id): r.id for r in wh.table("fact_visit").collect()}
+    assert ids.items() <= after.items() and len(set(after.values())) == len(after)
+
+
 def test_stream_line_dedup_keeps_one_copy_per_id_across_restart(spark):
     folder, pieces = split_feed(spark, "invoice_line", 3)
     wh = fresh(spark)
