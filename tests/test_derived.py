@@ -17,6 +17,7 @@ from salesstar.operators.constraints import source_violations
 from salesstar.plans import generate, jobs
 from salesstar.session import shared_dir
 from salesstar.sources import csv as csv_file
+from salesstar.sources import tables
 from salesstar.sources.tables import Sources
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
@@ -251,3 +252,15 @@ def test_csv_round_trip_and_malformed_file(spark):
     spark.createDataFrame([("id,client_id,date_id,days_since_last_purchase",), ("1,2,20260101,x",), ("3,4",)], "v string").coalesce(1).write.text(bad)
     with pytest.raises(Exception):
         csv_file.csv_import(spark, bad).collect()
+
+
+def test_sales_lines_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    lines = spark.range(2000).selectExpr(
+        "id", "id div 4 invoice_id", "id % 7 product_id", "1 quantity", "cast(2 as decimal(9,2)) unit_price", "cast(0 as decimal(4,2)) discount"
+    )
+    invoices = spark.range(500).selectExpr("id", "date'2026-01-01' invoice_date", "id % 9 client_id")
+    sold = tables.sales_lines(lines.union(lines.filter("id < 50")), invoices)
+    per_task = [r["count"] for r in sold.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000
+    assert max(per_task) < 300
