@@ -89,6 +89,16 @@ def test_similar_products_equal_brute_force_in_many_blocks(spark, monkeypatch):
     assert {p: [o[i + 1] for i in range(len(o))] for p, o in got.items()} == expected
 
 
+def test_similar_products_send_few_copies_of_the_buyers(spark, monkeypatch):
+    sent = []
+    broadcast = similar.F.broadcast
+    monkeypatch.setattr(similar.F, "broadcast", lambda df: sent.append(df) or broadcast(df))
+    bought = spark.range(4000).selectExpr("id div 4 client_id", "id % 2000 product_id")
+    assert similar.similar_products(bought).count() == 2000 * 3
+    routes = [df.count() for df in sent if df.columns == ["block", "first", "second"]]
+    assert sum(routes) == 1  # these few products fit one block, which is compared with itself only
+
+
 FACTS = ("fact_visit", "fact_daily_sales", "fact_client_product")
 
 
