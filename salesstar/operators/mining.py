@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.sources import tables
+
 BROADCAST_PRODUCTS = 1_000_000  # ids, 8 bytes each
 
 
@@ -31,6 +33,9 @@ def product_pair_counts(sl: DataFrame, min_invoices: int = 10) -> DataFrame:
     # broadcast, a product on very many invoices needs no shuffle of its own
     small = frequent.count() <= BROADCAST_PRODUCTS
     kept = items.join(F.broadcast(frequent) if small else frequent, "product_id", "left_semi")
+    tasks = items.count() // tables.LINES_PER_TASK
+    if tasks > 1:  # a task sorts its items twice and counts their pairs
+        kept = kept.repartition(tasks, "invoice_id")
     a = kept.select("invoice_id", F.col("product_id").alias("product_a"))
     b = kept.select("invoice_id", F.col("product_id").alias("product_b"))
     return (

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import age_band, mean_cents_rounded, normalise_text
+from salesstar.operators import mining
 from salesstar.operators.approx import sample_invoices_by_month
 from salesstar.operators.constraints import source_violations
 from salesstar.plans import generate, jobs
@@ -264,3 +265,14 @@ def test_sales_lines_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
     per_task = [r["count"] for r in sold.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000
     assert max(per_task) < 300
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    dealt = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *on: dealt.append((n, *on)) or repartition(df, n, *on))
+    sold = spark.range(1200).selectExpr("id div 3 invoice_id", "id % 3 product_id")
+    got = {(r.product_a, r.product_b): r.invoices for r in mining.product_pair_counts(sold).collect()}
+    assert got == {(0, 1): 400, (0, 2): 400, (1, 2): 400}
+    assert dealt == [(12, "invoice_id")]
