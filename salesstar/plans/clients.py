@@ -43,13 +43,14 @@ def forget_clients(wh: Warehouse, client_ids: DataFrame) -> DataFrame:
         doomed = doomed.withColumn("doomed", F.lit(True))
         invoices = wh.table("invoice").join(doomed, "client_id").select(F.col("id").alias("invoice_id"), "doomed").distinct()
         as_id = doomed.withColumnRenamed("client_id", "id")
-        steps = [("invoice_line", invoices, "invoice_id"), ("invoice", doomed, "client_id")]
-        steps += [(fact, doomed, "client_id") for fact in ("fact_visit", "archive_fact_visit", "fact_client_product")]
-        steps += [("dim_client", as_id, "id"), ("client", as_id, "id")]
         present = set(wh.tables())
-        for table, lookup, on in steps:
-            gone, left = wh.delete_where(table, F.col("doomed"), lookup, on) if table in present else (0, 0)
-            erased[table] = (erased.get(table, (0, 0))[0] + gone, left)
+        with wh.stage("doomed_invoices", invoices) as found:
+            steps = [("invoice_line", found, "invoice_id"), ("invoice", doomed, "client_id")]
+            steps += [(fact, doomed, "client_id") for fact in ("fact_visit", "archive_fact_visit", "fact_client_product")]
+            steps += [("dim_client", as_id, "id"), ("client", as_id, "id")]
+            for table, lookup, on in steps:
+                gone, left = wh.delete_where(table, F.col("doomed"), lookup, on) if table in present else (0, 0)
+                erased[table] = (erased.get(table, (0, 0))[0] + gone, left)
         wh.spark.sql(f"DROP TABLE {wh.name(FORGET)}")
     return wh.spark.createDataFrame([(t, *n) for t, n in erased.items()], "table_name string, rows_erased bigint, rows_left bigint")
 

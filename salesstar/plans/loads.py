@@ -26,7 +26,7 @@ from salesstar.functions.expressions import (
 from salesstar.operators import approx, constraints, sales
 from salesstar.operators.keys import assign_ids
 from salesstar.operators.merge import insert_if_absent, upsert
-from salesstar.plans.warehouse import Warehouse, archive_of
+from salesstar.plans.warehouse import Warehouse, archive_of, to_join
 from salesstar.sources.schemas import PRIMARY_KEYS
 from salesstar.sources.tables import Sources
 
@@ -171,7 +171,7 @@ def replace_daily_sales(
     old = current.filter(F.col("date_id").isin(list(days))).select(
         "date_id", "product_id", "id", F.col("branch_id").alias("old_branch")
     )
-    keyed = with_branch.join(old, ["date_id", "product_id"], "left")
+    keyed = with_branch.join(to_join(old), ["date_id", "product_id"], "left")
     keyed = keyed.withColumn("branch_id", F.coalesce("old_branch", "branch_id")).drop("old_branch")
     with wh.stage("fact_daily_sales_rows", keyed) as staged:
         wh.replace_partitions(

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from salesstar.operators.keys import assign_ids, max_id
 from salesstar.operators.merge import keep_ids, upsert
+from salesstar.sources import tables as source_tables
 from salesstar.sources.schemas import (
     NATURAL_KEYS,
     OPERATIONAL_TABLES,
@@ -64,6 +65,11 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def to_join(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` to join new ones with; if there are none, Spark is told so and does not shuffle for the join."""
+    return rows.limit(0) if rows.isEmpty() else rows
+
+
 def archive_of(fact: str) -> str:
     """Name of the table that old days of ``fact`` are moved to."""
     return f"archive_{fact}"
@@ -235,7 +241,8 @@ class Warehouse:
         days = sorted(set(days))
         if days:
             with self._dynamic_overwrite():
-                rows = self.table(table).filter(F.col(part).isin(days)).hint("rebalance", part)
+                # a file holds one day, so its rows need no shuffle to stay together
+                rows = self.table(table).filter(F.col(part).isin(days))
                 rows.write.insertInto(self.name(target), overwrite=True)
             self.refresh(target)
 
@@ -281,11 +288,15 @@ class Warehouse:
         """Delete the rows for which ``condition`` is true; a row whose condition is null stays.
 
         ``lookup`` (each ``on`` value once) is left-joined first, so that the
-        condition can name its columns.  Only partitions that hold such rows
+        condition can name its columns; unless it is very large, it is sent to
+        the rows, which then stay where they are.  Only partitions that hold such rows
         are rewritten; a table without any is left as it is.  Returns the
         number of rows deleted and left.
         """
-        rows = self.table(table) if lookup is None else self.table(table).join(lookup, on, "left")
+        rows = self.table(table)
+        if lookup is not None:
+            small = lookup.count() <= source_tables.BROADCAST_KEYS
+            rows = rows.join(F.broadcast(lookup) if small else lookup, on, "left")
         gone, kept = F.coalesce(condition, F.lit(False)), rows.filter(~F.coalesce(condition, F.lit(False)))
         parts = _partitions(table)
         if parts:
@@ -325,7 +336,7 @@ class Warehouse:
         are staged: the table itself is written once, and its other rows are
         not shuffled if ``rows`` are few enough to broadcast.
         """
-        current = self.table(table)
+        current = to_join(self.table(table))
         start = self.last_id(table)
         with self._stage(f"{table}_rows", keep_ids(current, rows.select(*keys, *update), keys)) as staged:
             others = current.join(staged.select(*keys), list(keys), "left_anti")
@@ -360,7 +371,7 @@ class Warehouse:
         if not days:
             return
         (part,) = _partitions(table)
-        old = current.filter(F.col(part).isin(days))
+        old = to_join(current.filter(F.col(part).isin(days)))
         merged = upsert(old, rows, keys, update, keep=("id",))
         with self._stage(f"{table}_merge", merged) as staged:
             self.replace_partitions(table, assign_ids(staged, keys, start, self.id_buckets), keys, detached=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesstar.operators import sales
 from salesstar.plans import clients, jobs, loads
+from salesstar.sources import tables
 from salesstar.sources.tables import Sources
 from tests.conftest import data_dir
 
@@ -111,3 +112,27 @@ def test_merging_clients_moves_their_sales_once(spark, filled, monkeypatch, fold
     assert not any(ids_in(wh, t) & removed for t in CLIENT_TABLES)
     assert clients.merge_duplicate_clients(wh).isEmpty()
     assert state == {t: sorted(map(str, wh.table(t).collect())) for t in CLIENT_TABLES}
+
+
+def test_storing_and_deleting_leave_the_other_rows_in_their_order(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(2000).selectExpr("id", "'x' name", "cast(null as string) email", "cast(null as string) sex", "cast(null as date) birth_date")
+        wh = jobs.new_warehouse(spark, "in_order")
+        jobs._store(wh, {"client": rows.coalesce(1).union(rows.filter("id < 3").coalesce(1))}, ("client",))
+        stored = [r.id for r in wh.table("client").select("id").collect()]
+        assert sorted(stored) == list(range(2000))
+        assert [i for i in stored if i > 2] == list(range(3, 2000))
+        gone = spark.range(0, 3000, 7).selectExpr("id", "true gone")
+        assert wh.delete_where("client", F.col("gone"), gone, "id") == (286, 1714)
+        assert [r.id for r in wh.table("client").select("id").collect() if r.id > 2] == [i for i in range(3, 2000) if i % 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_rows_with_equal_or_null_keys_are_kept_once(spark, monkeypatch, most):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", most)
+    rows = spark.createDataFrame([(1, None), (1, None), (None, None), (None, None), (1, 2), (3, 4)], "a int, b int")
+    assert sorted(map(str, tables.without_copies(rows, ("a", "b")).collect())) == sorted(map(str, rows.distinct().collect()))
