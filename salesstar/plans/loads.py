@@ -27,6 +27,7 @@ from salesstar.operators import approx, constraints, sales
 from salesstar.operators.keys import assign_ids
 from salesstar.operators.merge import insert_if_absent, upsert
 from salesstar.plans.warehouse import Warehouse, archive_of, to_join
+from salesstar.sources import tables as source_tables
 from salesstar.sources.schemas import PRIMARY_KEYS
 from salesstar.sources.tables import Sources
 
@@ -105,10 +106,10 @@ def fact_visit_upsert(wh: Warehouse, visits: DataFrame, days: Sequence[int] | No
 def changed_visits(fact: DataFrame, arrived: DataFrame) -> DataFrame:
     """Visits that ``arrived`` (client_id, date_id) adds to the stored ones, and stored ones whose gap it changes.
 
-    Only the arrived clients' stored visits are read.  Columns: client_id,
+    Only the arrived clients' stored visits are used, and no others move.  Columns: client_id,
     date_id, days_since_last_purchase, known (whether the visit was stored).
     """
-    stored = fact.join(arrived.select("client_id").distinct(), "client_id", "left_semi")
+    stored = source_tables.matching(fact, arrived, ["client_id"])
     dates = stored.select("client_id", "date_id").unionByName(arrived).distinct()
     as_invoices = dates.select("client_id", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("invoice_date"))
     gap = F.col("n.days_since_last_purchase")
@@ -189,10 +190,15 @@ def fact_daily_sales_load(wh: Warehouse, src: Sources, day: dt.date | str, seed:
     fact_daily_sales_replace(wh, src, invoices, [date_key(day)], seed)
 
 
-def fact_client_product_load(wh: Warehouse, src: Sources) -> None:
-    """Upsert all-history units per client and product: totals are replaced, never added to."""
-    units = sales.client_product_units(src["invoice_line"], src.invoices())
-    wh.upsert_table("fact_client_product", units, ["client_id", "product_id"], ["quantity_sold"])
+def fact_client_product_load(
+    wh: Warehouse, src: Sources, sold: DataFrame | None = None, note: tuple[str, str] | None = None
+) -> None:
+    """Upsert all-history units per client and product: totals are replaced, never added to.
+
+    ``sold`` and ``note`` are those of :func:`backfill_range`.
+    """
+    units = sales.client_product_units(src["invoice_line"], src.invoices()) if sold is None else sales.client_units_of(sold)
+    wh.upsert_table("fact_client_product", units, ["client_id", "product_id"], ["quantity_sold"], note=note)
 
 
 # --------------------------------------------------------------- whole loads
@@ -245,24 +251,33 @@ def backfill_range(
     end: dt.date | str,
     as_of: dt.date | str,
     seed: int = DEFAULT_SEED,
+    sold: DataFrame | None = None,
+    note: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Load every date from ``start`` to ``end`` in one pass.
 
     Equal to loading each date on its own (surrogate ids aside): gaps see
     invoices dated before ``start`` as history, and each requested day of
     daily sales is replaced, emptied days included.
+
+    ``sold`` are the sales lines of ``src`` if they are stored with their
+    invoice's date and client, so that they need not be joined again.  A
+    ``note`` is kept with the client-product totals.
     """
     start, end = as_date(start), as_date(end)
     days = _days(start, end)
     wh.create()
     load_dimensions(wh, src, date_range(wh.spark, start, end), as_of)
-    gaps = sales.visit_gaps(src["invoice"].filter(F.col("invoice_date") <= F.lit(end))).filter(
-        F.col("invoice_date") >= F.lit(start)
-    )
-    fact_visit_upsert(wh, gaps, days=days)
-    in_range = src.invoices(F.col("invoice_date").between(F.lit(start), F.lit(end)))
-    fact_daily_sales_replace(wh, src, in_range, days, seed)
-    fact_client_product_load(wh, src)
+    history = src["invoice"].filter(F.col("invoice_date") <= F.lit(end))
+    gaps = sales.visit_gaps(history)
+    fact_visit_upsert(wh, gaps.filter(F.col("invoice_date") >= F.lit(start)), days=days)
+    in_range = F.col("invoice_date").between(F.lit(start), F.lit(end))
+    if sold is None:
+        fact_daily_sales_replace(wh, src, src.invoices(in_range), days, seed)
+    else:
+        stored = sold.filter(F.col("date_id").between(days[0], days[-1])).drop("date_id")
+        replace_daily_sales(wh, sales.daily_sales_of(stored, src["product"]), src["branch"], days, seed)
+    fact_client_product_load(wh, src, sold, note)
     return wh.summary()
 
 

@@ -14,6 +14,7 @@ later one is.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from salesstar.functions.expressions import as_date, date_id, date_key
 from salesstar.operators import sales
 from salesstar.plans import loads
 from salesstar.plans.warehouse import Warehouse
-from salesstar.sources.tables import Sources, dedup, usable_lines
+from salesstar.sources.tables import Sources, dedup, matching, usable_lines
 
 START = dt.time(1, 0)
 DATED, WAITING, RUNS = "dated_line", "waiting_line", "nightly_run"
@@ -56,10 +57,11 @@ def start_nightly_loads(wh: Warehouse, src: Sources, first_day: dt.date | str, r
     """Fill the warehouse as of the run of that date; later runs continue from there."""
     run = as_date(run)
     then = known_at(src, run)
-    loads.backfill_range(wh, then, first_day, run - dt.timedelta(days=1), run)
+    wh.create()
     _create_tables(wh)
     _date_lines(wh, then, date_key(run), None)
-    # counted when the next run finds no note on the totals
+    sold = wh.table(DATED).filter(F.col("run") == date_key(run))
+    loads.backfill_range(wh, then, first_day, run - dt.timedelta(days=1), run, sold=sold, note=(COUNTED, str(date_key(run))))
     wh.append(RUNS, wh.spark.createDataFrame([(date_key(run),)], "run bigint"))
 
 
@@ -93,9 +95,14 @@ def _date_lines(wh: Warehouse, then: Sources, run: int, previous: int | None) ->
         lines = lines.unionByName(wh.table(WAITING).filter(F.col("run") == previous).drop("run"))
     invoices = then["invoice"].select(F.col("id").alias("invoice_id"), "invoice_date", "client_id", F.lit(True).alias("known"))
     net = sales.line_net(F.col("quantity"), F.col("unit_price"), F.col("discount")).alias("net")
-    joined = lines.join(invoices.dropDuplicates(["invoice_id"]), "invoice_id", "left")
-    joined = joined.select("*", net, date_id(F.col("invoice_date")).alias("date_id"), F.lit(run).cast("bigint").alias("run"))
-    with wh.stage("new_lines", joined) as staged, wh._dynamic_overwrite():
+    with contextlib.ExitStack() as stages:
+        if previous is not None:  # few lines, so only the invoices that they name are looked at
+            lines = stages.enter_context(wh.stage("arrived_lines", lines))
+            invoices = matching(invoices, lines, ["invoice_id"])
+        joined = lines.join(invoices.dropDuplicates(["invoice_id"]), "invoice_id", "left")
+        joined = joined.select("*", net, date_id(F.col("invoice_date")).alias("date_id"), F.lit(run).cast("bigint").alias("run"))
+        staged = stages.enter_context(wh.stage("new_lines", joined))
+        stages.enter_context(wh._dynamic_overwrite())
         for table, rows in ((DATED, staged.filter("known")), (WAITING, staged.filter("known is null"))):
             rows = rows.select(*wh.columns(table)).hint("rebalance", "date_id" if table == DATED else "run")
             rows.write.insertInto(wh.name(table), overwrite=True)
@@ -125,7 +132,10 @@ def nightly_load(wh: Warehouse, src: Sources, run: dt.date | str, seed: int = lo
     recent = (F.col("recorded_at") >= F.lit(_since(previous))) | (F.col("invoice_date") >= F.lit(_since(previous).date()))
     arrived = then["invoice"].filter(recent & F.col("client_id").isNotNull() & (F.col("invoice_date") <= F.lit(last)))
     arrived = arrived.select("client_id", date_id(F.col("invoice_date")).alias("date_id")).distinct()
-    with wh.stage("changed_visits", loads.changed_visits(wh.table("fact_visit"), arrived)) as visits:
+    with (
+        wh.stage("arrived_visits", arrived) as arrived,
+        wh.stage("changed_visits", loads.changed_visits(wh.table("fact_visit"), arrived)) as visits,
+    ):
         seen = visits.agg(F.count_if(~F.col("known")).alias("added"), F.count_if("known").alias("changed")).first()
         loads.fact_visit_upsert(wh, visits)
 
@@ -180,10 +190,11 @@ def _load_totals(wh: Warehouse, then: Sources, run: int, previous: int) -> int:
     lines = wh.table(DATED).filter("client_id is not null")
     if counted == str(previous):
         lines = lines.filter(F.col("run") == run)
+        old = matching(old, lines, keys)  # the other totals stay as they are
     units = lines.groupBy(*keys).agg(F.sum("quantity").alias("units")).join(old, keys, "left")
     if counted == str(previous):
         units = units.withColumn("units", F.col("units") + F.coalesce("old", F.lit(0)))
     changed = units.filter(~F.col("units").eqNullSafe(F.col("old")))
     with wh.stage("changed_totals", changed.select(*keys, F.col("units").cast("int").alias("quantity_sold"))) as staged:
-        wh.upsert_table(fact, staged, keys, ["quantity_sold"], note=(COUNTED, str(run)))
+        wh.upsert_table(fact, staged, keys, ["quantity_sold"], note=(COUNTED, str(run)), detached=True)
         return staged.count()

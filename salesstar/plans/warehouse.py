@@ -328,18 +328,23 @@ class Warehouse:
         keys: Sequence[str],
         update: Sequence[str],
         note: tuple[str, str] | None = None,
+        detached: bool = False,
     ) -> None:
         """Upsert ``rows`` into an unpartitioned table with a surrogate id.
 
         Matched keys take the new values and keep their id; new keys get ids
         above the largest in use; unmatched target rows stay.  Only ``rows``
         are staged: the table itself is written once, and its other rows are
-        not shuffled if ``rows`` are few enough to broadcast.
+        not shuffled if ``rows`` are few enough to broadcast.  ``detached``
+        rows come from a staging table, so they are cheap to look up twice.
         """
         current = to_join(self.table(table))
         start = self.last_id(table)
-        with self._stage(f"{table}_rows", keep_ids(current, rows.select(*keys, *update), keys)) as staged:
-            others = current.join(staged.select(*keys), list(keys), "left_anti")
+        known = source_tables.matching(current, rows, keys) if detached else current
+        with self._stage(f"{table}_rows", keep_ids(known, rows.select(*keys, *update), keys)) as staged:
+            new = staged.select(*keys)
+            small = staged.count() <= source_tables.BROADCAST_KEYS
+            others = current.join(F.broadcast(new) if small else new, list(keys), "left_anti")
             merged = others.unionByName(assign_ids(staged, keys, start, self.id_buckets))
             self.replace(table, merged, keys, note=note)
 

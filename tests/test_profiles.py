@@ -134,6 +134,13 @@ def test_nightly_loads_survive_a_stop_a_missed_night_and_a_repeat(spark, monkeyp
         assert all(now[i] == [r[k] for k in keys[table]] for i, r in rows.items())
 
 
+def test_the_first_night_adds_its_lines_to_the_totals_instead_of_recounting_them(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    wh = jobs.new_warehouse(spark, "nightly")
+    nightly.start_nightly_loads(wh, src, jobs.FIRST_DAY, "2026-03-08")
+    assert wh.note("fact_client_product", nightly.COUNTED) == "20260308"
+
+
 def test_one_sale_day_is_read_from_its_own_partitions(spark):
     src = Sources(spark, data_dir("sf0.001"))
     wh = jobs.new_warehouse(spark, "nightly")
