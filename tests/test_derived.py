@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesstar.functions.expressions import age_band, mean_cents_rounded, normalise_text
-from salesstar.operators import mining
+from salesstar.operators import mining, sales
 from salesstar.operators.approx import sample_invoices_by_month
 from salesstar.operators.constraints import source_violations
 from salesstar.plans import generate, jobs
@@ -276,3 +276,12 @@ def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     got = {(r.product_a, r.product_b): r.invoices for r in mining.product_pair_counts(sold).collect()}
     assert got == {(0, 1): 400, (0, 2): 400, (1, 2): 400}
     assert dealt == [(12, "invoice_id")]
+
+
+def test_a_days_visitors_are_sent_to_the_invoices(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(tables.F, "broadcast", lambda df: sent.append(df) or broadcast(df))
+    invoices = spark.range(400).selectExpr("id % 40 client_id", "date_add(date'2026-01-01', cast(id % 7 as int)) invoice_date")
+    visits = sales.visit_gaps_for_day(invoices.filter("client_id < 20 or invoice_date < '2026-01-05'"), "2026-01-07")
+    assert [sorted(r[0] for r in df.collect()) for df in sent] == [list(range(20))]
+    assert {(r.client_id, r.days_since_last_purchase) for r in visits.collect()} == {(c, 1) for c in range(20)}
