@@ -269,7 +269,7 @@ def backfill_range(
     wh.create()
     load_dimensions(wh, src, date_range(wh.spark, start, end), as_of)
     history = src["invoice"].filter(F.col("invoice_date") <= F.lit(end))
-    gaps = sales.visit_gaps(history)
+    gaps = sales.visit_gaps(history, history.count() // source_tables.LINES_PER_TASK)
     fact_visit_upsert(wh, gaps.filter(F.col("invoice_date") >= F.lit(start)), days=days)
     in_range = F.col("invoice_date").between(F.lit(start), F.lit(end))
     if sold is None:
@@ -335,7 +335,7 @@ def reload_day_facts(wh: Warehouse, src: Sources, arrived: DataFrame, seed: int
         .select("client_id")
         .distinct()
     )
-    recomputed = sales.visit_gaps(invoices.join(affected, "client_id", "left_semi"))
+    recomputed = sales.visit_gaps(invoices.join(affected, "client_id", "left_semi"), invoices.count() // source_tables.LINES_PER_TASK)
     existing = wh.table("fact_visit").join(affected, "client_id", "left_semi")
     # Keep a recomputed visit if its day is being reloaded, or if the visit is
     # already loaded and its gap is now different.

@@ -285,3 +285,12 @@ def test_a_days_visitors_are_sent_to_the_invoices(spark, monkeypatch):
     visits = sales.visit_gaps_for_day(invoices.filter("client_id < 20 or invoice_date < '2026-01-05'"), "2026-01-07")
     assert [sorted(r[0] for r in df.collect()) for df in sent] == [list(range(20))]
     assert {(r.client_id, r.days_since_last_purchase) for r in visits.collect()} == {(c, 1) for c in range(20)}
+
+
+def test_visit_gaps_are_taken_in_tasks_of_bounded_size(spark):
+    invoices = spark.range(2000).selectExpr("id % 100 client_id", "date_add(date'2026-01-01', cast(id div 200 as int)) invoice_date")
+    gaps = sales.visit_gaps(invoices, 20)
+    per_task = [r["count"] for r in gaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000
+    assert max(per_task) < 300
+    assert sorted(gaps.collect()) == sorted(sales.visit_gaps(invoices).collect())
