@@ -166,10 +166,20 @@ class Warehouse:
         """Materialise ``rows`` as a staging table for the duration of a ``with`` block."""
         return self._stage(table, rows)
 
-    def _check(self, table: str, staged: DataFrame, keys: Sequence[str], check_unique: bool, required: Sequence[str] = ()) -> None:
+    def _check(
+        self,
+        table: str,
+        staged: DataFrame,
+        keys: Sequence[str],
+        check_unique: bool,
+        required: Sequence[str] = (),
+        rows: int | None = None,
+    ) -> None:
         """Fail when a key or ``required`` column is null or, with ``check_unique``, when the id or the key repeats.
 
-        All rules are evaluated by one aggregate over the staged rows.
+        All rules are evaluated by one pass over the staged rows.  Repeats are
+        counted in tasks of bounded size; ``rows`` is the number of staged
+        rows, if known.
         """
         if not keys:
             return
@@ -178,16 +188,29 @@ class Warehouse:
         any_null = F.col(key_cols[0]).isNull()
         for k in [*key_cols[1:], *required]:
             any_null = any_null | F.col(k).isNull()
-        measures = [F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys")]
-        if check_unique and has_id:
-            measures.append(F.countDistinct("id").alias("ids"))
-        if check_unique and keys:
-            measures.append(F.countDistinct(*keys).alias("keys"))
-        result = staged.agg(*measures).first().asDict()
+        rules = {"ids": ["id"]} if has_id else {}
+        if list(keys) != ["id"]:
+            rules["keys"] = list(keys)
+        if not check_unique:
+            result = staged.agg(F.count_if(any_null).alias("null_keys")).first().asDict()
+        else:
+            # one row per rule: its name, its columns (the shorter ones filled up) and whether a value is missing
+            wide = max(map(len, rules.values()))
+            parts = [[F.col(c) for c in columns] + [F.lit(None)] * (wide - len(columns)) for columns in rules.values()]
+            marked = [F.struct(F.lit(rule).alias("rule"), *[c.alias(f"k{i}") for i, c in enumerate(p)]) for rule, p in zip(rules, parts, strict=True)]
+            each = staged.select(any_null.alias("missing"), F.explode(F.array(*marked)).alias("key")).select("missing", "key.*")
+            groups = ["rule", *[f"k{i}" for i in range(wide)]]
+            tasks = len(rules) * (staged.count() if rows is None else rows) // source_tables.LINES_PER_TASK
+            if tasks > 1:
+                each = each.repartition(tasks, *groups)
+            counted = each.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.count_if("missing").alias("missing"))
+            repeats = [F.count_if((F.col("rule") == rule) & (F.col("n") > 1)).alias(rule) for rule in rules]
+            first = F.when(F.col("rule") == next(iter(rules)), F.col("missing")).otherwise(0)
+            result = counted.agg(F.sum(first).alias("null_keys"), *repeats).first().asDict()
         if result["null_keys"]:
             raise ValidationError(f"{table}: a key column is null in {result['null_keys']} new rows")
-        for name in ("ids", "keys"):
-            if name in result and result[name] != result["rows"]:
+        for name in rules:
+            if result.get(name):
                 raise ValidationError(f"{table}: {name} repeat in the new rows")
 
     def replace(
@@ -273,14 +296,14 @@ class Warehouse:
         (part,) = _partitions(table)
         rows = rows.select(*self.columns(table))
         with contextlib.nullcontext(rows) if detached else self._stage(table, rows) as staged:
-            self._check(table, staged, keys, check_unique)
-            filled = {r[0] for r in staged.select(part).distinct().collect()}
+            filled = {r[0]: r[1] for r in staged.groupBy(part).count().collect()}  # a row per day
+            self._check(table, staged, keys, check_unique, rows=sum(filled.values()))
             if filled:
                 # one task writes a day, so a day is one file unless it is very large
                 with self._dynamic_overwrite():
                     staged.hint("rebalance", part).write.insertInto(self.name(table), overwrite=True)
                 self.refresh(table)
-        self.delete_days(table, set(clear) - filled)
+        self.delete_days(table, set(clear) - set(filled))
 
     def delete_where(
         self, table: str, condition: Column, lookup: DataFrame | None = None, on: str | None = None

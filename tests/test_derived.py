@@ -16,6 +16,7 @@ from salesstar.operators import mining, sales
 from salesstar.operators.approx import sample_invoices_by_month
 from salesstar.operators.constraints import source_violations
 from salesstar.plans import generate, jobs
+from salesstar.plans.warehouse import ValidationError
 from salesstar.session import shared_dir
 from salesstar.sources import csv as csv_file
 from salesstar.sources import tables
@@ -278,15 +279,6 @@ def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert dealt == [(12, "invoice_id")]
 
 
-def test_a_days_visitors_are_sent_to_the_invoices(spark, monkeypatch):
-    sent, broadcast = [], F.broadcast
-    monkeypatch.setattr(tables.F, "broadcast", lambda df: sent.append(df) or broadcast(df))
-    invoices = spark.range(400).selectExpr("id % 40 client_id", "date_add(date'2026-01-01', cast(id % 7 as int)) invoice_date")
-    visits = sales.visit_gaps_for_day(invoices.filter("client_id < 20 or invoice_date < '2026-01-05'"), "2026-01-07")
-    assert [sorted(r[0] for r in df.collect()) for df in sent] == [list(range(20))]
-    assert {(r.client_id, r.days_since_last_purchase) for r in visits.collect()} == {(c, 1) for c in range(20)}
-
-
 def test_visit_gaps_are_taken_in_tasks_of_bounded_size(spark):
     invoices = spark.range(2000).selectExpr("id % 100 client_id", "date_add(date'2026-01-01', cast(id div 200 as int)) invoice_date")
     gaps = sales.visit_gaps(invoices, 20)
@@ -294,3 +286,29 @@ def test_visit_gaps_are_taken_in_tasks_of_bounded_size(spark):
     assert sum(per_task) == 1000
     assert max(per_task) < 300
     assert sorted(gaps.collect()) == sorted(sales.visit_gaps(invoices).collect())
+
+
+def test_repeated_keys_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    dealt = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *on: dealt.append(n) or repartition(df, n, *on))
+    wh = jobs.new_warehouse(spark, "checked")
+    rows = spark.range(1000).selectExpr("id", "id div 10 client_id", "id % 10 date_id")
+    wh._check("fact_visit", rows, ["client_id", "date_id"], True)
+    assert dealt == [20]
+    with pytest.raises(ValidationError, match="keys repeat"):
+        wh._check("fact_visit", rows.withColumn("date_id", F.greatest("date_id", F.lit(1))), ["client_id", "date_id"], True)
+    with pytest.raises(ValidationError, match="ids repeat"):
+        wh._check("fact_visit", rows.withColumn("id", F.greatest("id", F.lit(1))), ["client_id", "date_id"], True)
+    with pytest.raises(ValidationError, match="null in 5 new rows"):
+        wh._check("fact_visit", rows.withColumn("client_id", F.expr("if(id < 5, null, client_id)")), ["client_id", "date_id"], True)
+
+
+def test_a_days_visitors_are_sent_to_the_invoices(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(tables.F, "broadcast", lambda df: sent.append(df) or broadcast(df))
+    invoices = spark.range(400).selectExpr("id % 40 client_id", "date_add(date'2026-01-01', cast(id % 7 as int)) invoice_date")
+    visits = sales.visit_gaps_for_day(invoices.filter("client_id < 20 or invoice_date < '2026-01-05'"), "2026-01-07")
+    assert [sorted(r[0] for r in df.collect()) for df in sent] == [list(range(20))]
+    assert {(r.client_id, r.days_since_last_purchase) for r in visits.collect()} == {(c, 1) for c in range(20)}
