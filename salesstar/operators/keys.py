@@ -21,20 +21,26 @@ def assign_ids(
     start_after: int,
     buckets: int,
     id_col: str = "id",
+    tasks: int = 1,
 ) -> DataFrame:
     """Fill NULL ``id_col`` values with distinct ids greater than ``start_after``.
 
     Rows that already have an id keep it.  The numbering is a pure function
     of the set of new keys, so a retried task or a re-run assigns the same
     ids.  ``keys`` must be unique among the rows.
+
+    A task sorts the buckets that it numbers.  Ids and keys compress so well
+    that Spark, which sizes tasks by bytes, puts millions of rows into one;
+    give the number of ``tasks``, and several times as many buckets, for many rows.
     """
     known = rows.filter(F.col(id_col).isNotNull())
     fresh = rows.filter(F.col(id_col).isNull()).drop(id_col)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    fresh = fresh.withColumn("_bucket", bucket).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
-    )
+    fresh = fresh.withColumn("_bucket", bucket)
     sizes = fresh.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    if tasks > 1:
+        fresh = fresh.repartition(tasks, "_bucket")
+    fresh = fresh.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)))
     offsets = sizes.select(
         "_bucket",
         F.coalesce(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from salesstar.operators import sales
 from salesstar.operators.identity import client_identity_groups
-from salesstar.operators.keys import assign_ids
 from salesstar.plans.warehouse import Warehouse
 
 FORGET, REDIRECT = "clients_to_forget", "clients_to_redirect"
@@ -88,7 +87,7 @@ def _redirect_visits(wh: Warehouse, redirects: DataFrame, kept: DataFrame) -> No
         days = [r[0] for r in members.select("date_id").union(visits.select("date_id")).distinct().collect()]
         touched = fact.filter(F.col("date_id").isin(days))
         keyed = visits.join(touched.select("client_id", "date_id", "id"), ["client_id", "date_id"], "left")
-        rows = assign_ids(keyed, ["client_id", "date_id"], start, wh.id_buckets)
+        rows = wh.with_ids(keyed, ["client_id", "date_id"], start, visits.count())
         others = touched.join(redirects, "client_id", "left_anti")
         wh.replace_partitions("fact_visit", others.unionByName(rows), ["client_id", "date_id"], days)
 
@@ -103,6 +102,6 @@ def _redirect_totals(wh: Warehouse, redirects: DataFrame) -> None:
         F.sum("quantity_sold").cast("int").alias("quantity_sold"),
     )
     with wh.stage("merged_totals", summed) as staged:
-        rows = assign_ids(staged, ["client_id", "product_id"], start, wh.id_buckets)
+        rows = wh.with_ids(staged, ["client_id", "product_id"], start)
         others = fact.join(redirects, "client_id", "left_anti")
         wh.replace("fact_client_product", others.unionByName(rows), ["client_id", "product_id"], check_unique=True)

@@ -24,7 +24,6 @@ from salesstar.functions.expressions import (
     month_name,
 )
 from salesstar.operators import approx, constraints, sales
-from salesstar.operators.keys import assign_ids
 from salesstar.operators.merge import insert_if_absent, upsert
 from salesstar.plans.warehouse import Warehouse, archive_of, to_join
 from salesstar.sources import tables as source_tables
@@ -177,7 +176,7 @@ def replace_daily_sales(
     with wh.stage("fact_daily_sales_rows", keyed) as staged:
         wh.replace_partitions(
             "fact_daily_sales",
-            assign_ids(staged, ["date_id", "product_id"], start, wh.id_buckets),
+            wh.with_ids(staged, ["date_id", "product_id"], start),
             ["date_id", "product_id"],
             clear=days,
             detached=True,

@@ -140,6 +140,14 @@ class Warehouse:
         ids = [max_id(self.table(t)) for t in (table, archive) if t == table or t in self.tables()]
         return max(ids)
 
+    def with_ids(self, rows: DataFrame, keys: Sequence[str], start_after: int, count: int | None = None) -> DataFrame:
+        """Staged ``rows`` with fresh ids where they have none, numbered in tasks of bounded size.
+
+        ``count`` is the number of rows, if known.
+        """
+        tasks = (rows.count() if count is None else count) // source_tables.LINES_PER_TASK
+        return assign_ids(rows, keys, start_after, max(self.id_buckets, 8 * tasks), tasks=tasks)
+
     def columns(self, table: str) -> list[str]:
         return self.table(table).columns
 
@@ -366,9 +374,10 @@ class Warehouse:
         known = source_tables.matching(current, rows, keys) if detached else current
         with self._stage(f"{table}_rows", keep_ids(known, rows.select(*keys, *update), keys)) as staged:
             new = staged.select(*keys)
-            small = staged.count() <= source_tables.BROADCAST_KEYS
+            count = staged.count()
+            small = count <= source_tables.BROADCAST_KEYS
             others = current.join(F.broadcast(new) if small else new, list(keys), "left_anti")
-            merged = others.unionByName(assign_ids(staged, keys, start, self.id_buckets))
+            merged = others.unionByName(self.with_ids(staged, keys, start, count))
             self.replace(table, merged, keys, note=note)
 
     def upsert_partitions(
@@ -402,7 +411,7 @@ class Warehouse:
         old = to_join(current.filter(F.col(part).isin(days)))
         merged = upsert(old, rows, keys, update, keep=("id",))
         with self._stage(f"{table}_merge", merged) as staged:
-            self.replace_partitions(table, assign_ids(staged, keys, start, self.id_buckets), keys, detached=True)
+            self.replace_partitions(table, self.with_ids(staged, keys, start), keys, detached=True)
 
     # -------------------------------------------------------------- reports
     def summary(self, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:

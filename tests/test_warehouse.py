@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesstar.plans import jobs, loads
 from salesstar.plans.warehouse import Warehouse
 from salesstar.session import shared_dir
+from salesstar.sources import tables
 from salesstar.sources.tables import Sources
 from tests.conftest import data_dir
 
@@ -143,3 +144,13 @@ def test_an_upsert_stages_only_the_given_rows(spark, monkeypatch):
     assert after[7].quantity_sold == 70 and after[7].id == before[7].id
     assert after[90].quantity_sold == 9 and after[90].id > max(r.id for r in before.values())
     assert all(after[c] == r for c, r in before.items() if c != 7) and len(after) == 51
+
+
+def test_new_ids_are_handed_out_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    staged = spark.range(2000).selectExpr("if(id < 10, id + 1, null) id", "id client_id", "id % 7 product_id")
+    numbered = fresh(spark).with_ids(staged, ["client_id", "product_id"], 10).cache()
+    per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 300
+    assert sorted(r.id for r in numbered.collect()) == list(range(1, 2001))
+    assert all(r.id == r.client_id + 1 for r in numbered.filter("client_id < 10").collect())
